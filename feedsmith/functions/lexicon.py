@@ -7,8 +7,9 @@ for substring tests, and to a vectorised (Arrow) ``pandas_udf`` for
 segmentation, which is sequential per text and has no built-in equivalent.
 """
 
-from __future__ import annotations
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,10 @@ MAX_EXPRESSION_TERMS = 5_000
 
 HAN_RANGE = "一-龥"
 
+# Python tasks receive these helpers by value, so executors need no copy of
+# this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def collect_terms(df: DataFrame, column: str, max_terms: int = MAX_LEXICON_TERMS) -> list[str]:
     """Distinct non-empty terms of a lexicon column, checked against ``max_terms``."""

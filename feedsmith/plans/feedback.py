@@ -228,3 +228,9 @@ def run_graylist(spark: SparkSession, user_tags: DataFrame, out: str,
     audit = serving.read_back(keys, spark.read.parquet(paths["entries"]), now)
     audit.write.mode("overwrite").parquet(paths["audit"])
     return paths
+
+
+def merge_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per (user, tag) totals over daily slices, with the number of days holding the pair."""
+    from ..streaming.daily_counts import merged_counts
+    return merged_counts(table(spark, root, "feed_events"), table(spark, root, "articles"))

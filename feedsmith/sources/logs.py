@@ -20,7 +20,9 @@ message ends its body, earlier frames still count.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("os", T.IntegerType()),
 ])
 
+# The decoder runs in Python tasks; ship it by value so executors need no
+# copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def day_range(last_day: str | dt.date, days: int) -> tuple[dt.date, dt.date]:
     """First and last day of ``days`` days counting back from ``last_day``, inclusive."""
