@@ -57,11 +57,11 @@ def _norm(value):
         if math.isnan(value):
             return "nan"
         return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 
