@@ -32,7 +32,9 @@ def parse_article_dump(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def _quoted_values(value: Column, key: str) -> Column:
     """Every JSON string value directly after the exact quoted key, escapes decoded."""
-    pattern = '"' + key + r'":"((?:[^"\\]|\\.)*)"'
+    # Unrolled loop with possessive quantifiers: plain characters in bulk,
+    # then any escape pair; no per-character recursion on long values.
+    pattern = '"' + key + r'":"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
     raw = F.regexp_extract_all(value, F.lit(pattern), 1)
     return F.transform(raw, lambda s: F.get(
         F.from_json(F.concat(F.lit('["'), s, F.lit('"]')), "array<string>"), 0))
