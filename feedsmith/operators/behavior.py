@@ -95,12 +95,12 @@ def tag_event_counts(imps: DataFrame, articles: DataFrame) -> DataFrame:
             .groupBy("clicked", "tag").agg(F.sum("k").alias("n")))
 
 
-def tag_click_view_ratio(tag_rows: DataFrame) -> DataFrame:
-    """``tag, clicks, views, ratio`` from tag event rows; ratio is null without views."""
-    counts = tag_rows.groupBy("tag").agg(
-        F.count_if(F.col("clicked") == 1).alias("clicks"),
-        F.count_if(F.col("clicked") == 0).alias("views"))
-    return counts.withColumn(
+def tag_click_view_ratio(counts: DataFrame) -> DataFrame:
+    """``tag, clicks, views, ratio`` from ``clicked, tag, n`` counts; ratio is null without views."""
+    per_tag = counts.groupBy("tag").agg(
+        F.sum(F.when(F.col("clicked") == 1, F.col("n")).otherwise(0)).cast("long").alias("clicks"),
+        F.sum(F.when(F.col("clicked") == 0, F.col("n")).otherwise(0)).cast("long").alias("views"))
+    return per_tag.withColumn(
         "ratio", F.try_divide(F.col("clicks").cast("double"), F.col("views").cast("double")))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import decimal_text, truncate_decimals
+from ..functions.sizing import broadcast_if
 
 
 def tag_priors(means: DataFrame, min_mean_pv: float = 1, min_pv: float = 10,
@@ -23,13 +24,14 @@ def tag_priors(means: DataFrame, min_mean_pv: float = 1, min_pv: float = 10,
                        (F.col("mean_pv") / F.lit(divisor)).alias("beta"))
 
 
-def smooth_ctr(user_tags: DataFrame, priors: DataFrame) -> DataFrame:
+def smooth_ctr(user_tags: DataFrame, priors: DataFrame, broadcast: bool = False) -> DataFrame:
     """``user_id, tag, clicks, pv, s_clicks, s_pv, smooth_ctr``; tags without a prior drop out.
 
-    The priors table has one row per tag (bounded by the tag vocabulary);
-    adaptive execution broadcasts it once its measured size is small.
+    The priors table has one row per tag. With ``broadcast`` (the caller has
+    checked the tag vocabulary's size) it is broadcast, so the large user-tag
+    side is never reshuffled by tag; otherwise adaptive execution decides.
     """
-    joined = user_tags.join(priors, "tag", "inner")
+    joined = user_tags.join(broadcast_if(priors, broadcast), "tag", "inner")
     s_clicks = F.col("alpha") + F.col("clicks")
     s_pv = F.col("beta") + F.col("pv")
     return joined.select("user_id", "tag", "clicks", "pv",
@@ -37,13 +39,15 @@ def smooth_ctr(user_tags: DataFrame, priors: DataFrame) -> DataFrame:
                          (s_clicks / s_pv).alias("smooth_ctr"))
 
 
-def negative_feedback(smoothed: DataFrame, tags: DataFrame, below: float = 1.0) -> DataFrame:
+def negative_feedback(smoothed: DataFrame, tags: DataFrame, below: float = 1.0,
+                      broadcast: bool = False) -> DataFrame:
     """``user_id, tag, clicks, pv, score`` with ``score = smooth_ctr / tag_ctr < below``.
 
-    Tags with a zero CTR give no score and drop out.
+    Tags with a zero CTR give no score and drop out. ``broadcast`` as in
+    ``smooth_ctr``.
     """
     tag_ctr = tags.select("tag", (F.col("clicks") / F.col("pv")).alias("tag_ctr"))
-    scored = smoothed.join(tag_ctr, "tag", "inner").select(
+    scored = smoothed.join(broadcast_if(tag_ctr, broadcast), "tag", "inner").select(
         "user_id", "tag", "clicks", "pv",
         F.try_divide(F.col("smooth_ctr"), F.col("tag_ctr")).alias("score"))
     return scored.where(F.col("score") < below)

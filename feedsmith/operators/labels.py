@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.sizing import broadcast_if
+
 
 def document_labels(docs: DataFrame) -> DataFrame:
     """Add ``label_set``: labels split at ``&``, cut at ``-`` then ``_``, distinct."""
@@ -37,15 +39,17 @@ def label_pair_documents(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return matched.select("label_a", "label_b", "labels", "payload")
 
 
-def label_pair_support(matches: DataFrame) -> DataFrame:
+def label_pair_support(matches: DataFrame, broadcast: bool = False) -> DataFrame:
     """Add ``support``, the pair's row count.
 
     Counted with a grouped aggregate (partial counts map-side) and joined
     back on the pair, rather than a window: a pair holding a large share of
-    all rows never gathers in one task.
+    all rows never gathers in one task. The support table has at most one
+    row per listed pair; with ``broadcast`` (pair list size checked) it is
+    broadcast, so the matches are not reshuffled by pair.
     """
     support = matches.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("support"))
-    return (matches.join(support, ["label_a", "label_b"], "inner")
+    return (matches.join(broadcast_if(support, broadcast), ["label_a", "label_b"], "inner")
             .select("label_a", "label_b", "support", "labels", "payload"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import decimal_text
+from ..functions.sizing import broadcast_if
 
 
 def user_item_totals(imps: DataFrame) -> DataFrame:
@@ -71,13 +72,15 @@ def low_ctr_items(items: DataFrame, below: float = 0.35) -> DataFrame:
     return with_ctr.where(F.col("ctr") < below)
 
 
-def user_tag_summary(user_tags: DataFrame, tags: DataFrame) -> DataFrame:
+def user_tag_summary(user_tags: DataFrame, tags: DataFrame, broadcast: bool = False) -> DataFrame:
     """Per user: ``first_tag`` (smallest tag), its ``pv`` and ``ctr``, and all tags with their CTR.
 
-    The per-user list is bounded by the number of distinct tags.
+    The per-user list is bounded by the number of distinct tags. With
+    ``broadcast`` (tag vocabulary size checked) the per-tag table is
+    broadcast instead of reshuffling the user-tag table by tag.
     """
     tag_ctr = tags.select("tag", F.col("ctr").alias("tag_ctr"))
-    joined = user_tags.join(tag_ctr, "tag", "inner")
+    joined = user_tags.join(broadcast_if(tag_ctr, broadcast), "tag", "inner")
     summary = joined.groupBy("user_id").agg(
         F.min_by(F.struct("tag", "pv", "ctr"), F.col("tag")).alias("first"),
         F.sort_array(F.collect_list(F.struct("tag", "tag_ctr"))).alias("tags"))

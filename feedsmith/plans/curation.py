@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import collect_terms, lexicon_segmenter
+from ..functions.sizing import within
 from ..operators import articles as A
 from ..operators import corpus as C
 from ..operators import labels as L
@@ -181,7 +182,7 @@ def clean_release_candidates(spark: SparkSession, root: str) -> DataFrame:
 def _pair_matches(spark, root):
     docs = table(spark, root, "label_docs")
     pairs = L.label_pairs(text_list(spark, root, "label_pairs"))
-    return L.label_pair_support(L.label_pair_documents(docs, pairs))
+    return L.label_pair_support(L.label_pair_documents(docs, pairs), within(pairs))
 
 
 def label_pair_examples(spark: SparkSession, root: str) -> DataFrame:

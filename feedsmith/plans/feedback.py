@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import behavior as B
 from ..operators import feedback as FB
 from ..operators import stats as S
+from ..functions.sizing import within
 from ..sinks import serving
 from ..sources.tables import table, text_list
 
@@ -33,6 +34,11 @@ def item_tags(spark: SparkSession, root: str) -> DataFrame:
     return B.item_tag_pairs(table(spark, root, "articles"))
 
 
+def tags_bounded(item_tags: DataFrame) -> bool:
+    """Whether per-tag tables may be broadcast: the store's tag vocabulary is within the limit."""
+    return within(item_tags.select("tag").distinct())
+
+
 def _user_tags(spark: SparkSession, root: str) -> DataFrame:
     return S.user_tag_stats(impressions(spark, root), item_tags(spark, root))
 
@@ -75,8 +81,8 @@ def tag_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_click_view_ratio(spark: SparkSession, root: str) -> DataFrame:
-    """Clicks, views and their ratio per tag over tag events."""
-    return B.tag_click_view_ratio(tag_events(spark, root))
+    """Clicks, views and their ratio per tag over tag events (from per-item counts)."""
+    return B.tag_click_view_ratio(tag_event_counts(spark, root))
 
 
 def tag_event_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +136,8 @@ def low_ctr_items(spark: SparkSession, root: str, below: float = 0.35) -> DataFr
 def user_tag_click_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-user summary: first tag's pv and CTR, and every seen tag with its global CTR."""
     user_tags = _user_tags(spark, root)
-    return S.user_tag_summary(user_tags, S.tag_stats(user_tags))
+    return S.user_tag_summary(user_tags, S.tag_stats(user_tags),
+                              tags_bounded(item_tags(spark, root)))
 
 
 # ---------------------------------------------------------- negative feedback
@@ -145,7 +152,7 @@ def _smoothed_and_tags(spark: SparkSession, root: str):
     user_tags = _user_tags(spark, root)
     tags = S.tag_stats(user_tags)
     priors = FB.tag_priors(S.tag_means(tags))
-    return FB.smooth_ctr(user_tags, priors), tags
+    return FB.smooth_ctr(user_tags, priors, tags_bounded(item_tags(spark, root))), tags
 
 
 def smooth_user_tag_ctr(spark: SparkSession, root: str) -> DataFrame:
@@ -154,16 +161,20 @@ def smooth_user_tag_ctr(spark: SparkSession, root: str) -> DataFrame:
     return smoothed.select("user_id", "tag", "s_clicks", "s_pv", "smooth_ctr")
 
 
-def graylist_scores(user_tags: DataFrame) -> DataFrame:
-    """Gray-list rows from user-tag totals: ``user_id, tag, clicks, pv, score``."""
+def graylist_scores(user_tags: DataFrame, broadcast_tags: bool = False) -> DataFrame:
+    """Gray-list rows from user-tag totals: ``user_id, tag, clicks, pv, score``.
+
+    ``broadcast_tags`` broadcasts the per-tag tables (pass ``tags_bounded``).
+    """
     tags = S.tag_stats(user_tags)
     priors = FB.tag_priors(S.tag_means(tags))
-    return FB.negative_feedback(FB.smooth_ctr(user_tags, priors), tags)
+    smoothed = FB.smooth_ctr(user_tags, priors, broadcast_tags)
+    return FB.negative_feedback(smoothed, tags, broadcast=broadcast_tags)
 
 
 def publish_graylist(spark: SparkSession, root: str) -> DataFrame:
     """(user, tag) pairs the user clicks less than the tag's average, with the score."""
-    return graylist_scores(_user_tags(spark, root))
+    return graylist_scores(_user_tags(spark, root), tags_bounded(item_tags(spark, root)))
 
 
 def user_graylist(spark: SparkSession, root: str) -> DataFrame:
@@ -215,7 +226,8 @@ def run_graylist(spark: SparkSession, user_tags: DataFrame, out: str,
     user_tags.write.mode("overwrite").parquet(paths["user_tag_stats"])
     user_tags = spark.read.parquet(paths["user_tag_stats"])
     S.tag_stats(user_tags).write.mode("overwrite").parquet(paths["tag_stats"])
-    scores = graylist_scores(user_tags)
+    # The written per-tag table's row count is the proven bound for broadcasting it.
+    scores = graylist_scores(user_tags, within(spark.read.parquet(paths["tag_stats"])))
     scores.write.mode("overwrite").parquet(paths["graylist"])
     scores = spark.read.parquet(paths["graylist"])
     write_text(FB.graylist_text(FB.user_graylist(scores)), paths["graylist_text"], files=10)

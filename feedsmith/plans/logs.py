@@ -11,7 +11,7 @@ from ..operators import stats as S
 from ..sinks.text import write_by_day, write_text
 from ..sources import logs as LG
 from ..sources.tables import table
-from .feedback import graylist_scores, run_graylist
+from .feedback import graylist_scores, run_graylist, tags_bounded
 
 LAST_DAY = "2026-11-30"
 DAYS = 30
@@ -46,7 +46,8 @@ def graylist_from_logs(spark: SparkSession, root: str) -> DataFrame:
     """Gray-list payload per user, computed from the raw envelopes of every day."""
     imps = impressions_from_envelopes(table(spark, root, "log_envelopes"))
     item_tags = B.item_tag_pairs(table(spark, root, "articles"))
-    return FB.graylist_payloads(graylist_scores(S.user_tag_stats(imps, item_tags)))
+    scores = graylist_scores(S.user_tag_stats(imps, item_tags), tags_bounded(item_tags))
+    return FB.graylist_payloads(scores)
 
 
 def run_extract_user_behavior(spark: SparkSession, root: str, out: str, last_day: str = LAST_DAY,
