@@ -39,12 +39,41 @@ def tagged_articles(articles: DataFrame) -> DataFrame:
 
 
 def title_keyword_articles(articles: DataFrame,
-                           terms: Iterable[str] = W.ANNOUNCEMENT_VERBS) -> DataFrame:
-    """``item_id, title, tags, content`` of articles with content whose title holds a term."""
-    rows = articles.where(non_empty("content") & contains_any("title", terms))
+                           terms: Iterable[str] = W.ANNOUNCEMENT_VERBS,
+                           negate: bool = False) -> DataFrame:
+    """``item_id, title, tags, content`` of articles with content whose title holds a term.
+
+    With ``negate`` the title must hold none of the terms.
+    """
+    hit = contains_any("title", terms)
+    rows = articles.where(non_empty("content") & (~hit if negate else hit))
     return rows.select("item_id", "title", text_tags(rows).alias("tags"), "content")
 
 
+def tagged_lines(tagged: DataFrame) -> DataFrame:
+    """Export form: id U+0001 title U+0001 tags joined by ``_`` U+0001 content."""
+    return tagged.select(F.concat_ws("\u0001", F.col("item_id"), F.coalesce("title", F.lit("")),
+                                     F.array_join("tags", "_"), F.col("content")).alias("value"))
+
+
+def drop_incomplete(rows: DataFrame, required: Iterable[str], integers: Iterable[str] = ()) -> DataFrame:
+    """Rows with every ``required`` cell present and every ``integers`` cell a strict 32-bit integer."""
+    keep = F.lit(True)
+    for c in required:
+        keep = keep & F.col(c).isNotNull()
+    for c in integers:
+        keep = keep & strict_int(c, "int").isNotNull()
+    return rows.where(keep)
+
+
+def engagement_score(articles: DataFrame, comment_weight: int = 5) -> DataFrame:
+    """``item_id, engagement = reads + comment_weight * comments`` (unparseable counts are 0)."""
+    return articles.select("item_id", (
+        F.coalesce(strict_int("read_count", "bigint"), F.lit(0))
+        + F.lit(comment_weight) * F.coalesce(strict_int("comment_count", "bigint"), F.lit(0))
+    ).alias("engagement"))
+
+
 def tag_names(dictionary: DataFrame) -> DataFrame:
     """``tag_id, short_name``: greatest name per non-empty id, each cut before its first ``_``."""
     return (dictionary.where(non_empty("tag_id"))
@@ -95,11 +124,9 @@ def curated_rows(articles: DataFrame, dictionary: DataFrame, keep: Column,
     strictly integral 32-bit ``metric`` cell. The literal text ``null``
     inside a value is ordinary text.
     """
-    value = strict_int(metric, "int")
-    picked = (articles.where(keep & F.col("title").isNotNull() & F.col("publisher").isNotNull()
-                             & F.col("keywords").isNotNull() & F.col("content").isNotNull())
-              .withColumn("metric", value.cast("bigint"))
-              .where(F.col("metric").isNotNull()))
+    complete = drop_incomplete(articles.where(keep), ("title", "publisher", "keywords", "content"),
+                               (metric,))
+    picked = complete.withColumn("metric", strict_int(metric, "int").cast("bigint"))
     cols = ["item_id", "title", "publisher", "keywords", "content", "metric", "label_map"]
     labelled = with_labels(picked.select(*cols), tag_names(dictionary), cols)
     return labelled.select(*CURATED_COLUMNS)

@@ -89,13 +89,10 @@ def training_files_from_tokens(spark: SparkSession, root: str) -> DataFrame:
     return vectors.join(split, "doc_id", "inner").select("doc_id", "split", "label", "features")
 
 
-def heldout_tfidf_libsvm(spark: SparkSession, root: str) -> DataFrame:
-    """Train vectors over a train-only vocabulary, test vectors with held-out weights."""
-    split = SM.train_test_split(SM.labelled_documents(_docs(spark, root)))
+def heldout_vectors(split: DataFrame, train_weights: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Train vectors with train weights and test vectors with held-out weights, over ``vocab``."""
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    train_weights = FT.tfidf(train)
-    vocab = FT.build_vocabulary(FT.top_terms_per_document(train_weights))
     n_train = train.count()
     train_vecs = FT.vectorize(train, train_weights, vocab).withColumn("split", F.lit("train"))
     test_vecs = (FT.vectorize(test.withColumn("label", F.lit(-1)),
@@ -104,6 +101,14 @@ def heldout_tfidf_libsvm(spark: SparkSession, root: str) -> DataFrame:
     return train_vecs.unionByName(test_vecs).select("doc_id", "split", "label", "features")
 
 
+def heldout_tfidf_libsvm(spark: SparkSession, root: str) -> DataFrame:
+    """Train vectors over a train-only vocabulary, test vectors with held-out weights."""
+    split = SM.train_test_split(SM.labelled_documents(_docs(spark, root)))
+    train_weights = FT.tfidf(split.where(F.col("split") == "train"))
+    vocab = FT.build_vocabulary(FT.top_terms_per_document(train_weights))
+    return heldout_vectors(split, train_weights, vocab)
+
+
 def top_terms(spark: SparkSession, root: str) -> DataFrame:
     """The 1,500 most frequent tokens."""
     return FT.top_terms(_docs(spark, root))

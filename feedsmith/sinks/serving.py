@@ -55,6 +55,24 @@ def read_back(keys: DataFrame, snapshot: DataFrame, at: str | dt.datetime) -> Da
     return joined.select("key", "value", F.col("value").isNotNull().alias("found"))
 
 
+def push_entries(entries: DataFrame, make_client, ttl_seconds: int = 90 * 24 * 3600) -> None:
+    """Send ``key, value`` rows to an external key-value store, one connection per partition.
+
+    ``make_client()`` runs on the executors and returns an object with
+    ``set(key, value, ttl_seconds)`` and ``close()``. A retried task sends
+    its rows again, which is safe because setting a key is idempotent.
+    """
+    def send(rows):
+        client = make_client()
+        try:
+            for row in rows:
+                client.set(row["key"], row["value"], ttl_seconds)
+        finally:
+            client.close()
+
+    entries.select("key", "value").foreachPartition(send)
+
+
 def write_snapshot(snapshot: DataFrame, folder: str) -> str:
     """Write a snapshot to a new folder (fails if it exists) and return the folder."""
     snapshot.write.mode("errorifexists").parquet(folder)

@@ -17,20 +17,21 @@ def write_text(lines: DataFrame, path: str, files: int | None = None, mode: str
                value_col: str | None = None, sort_by: list | None = None) -> None:
     """Write one string column as text lines.
 
-    ``files`` sets the file count (a shuffle-free ``coalesce`` when reducing,
-    which keeps upstream parallelism for the computation itself when the
-    count is small relative to the data). ``sort_by`` writes a globally
-    ordered output through a range-partitioned sort instead.
+    ``files`` sets the file count. ``sort_by`` (columns or sort expressions
+    over ``lines``) writes a globally ordered output through Spark's
+    range-partitioned sort; with ``files`` the ordered partitions are then
+    merged without another shuffle.
     """
     column = value_col or lines.columns[0]
-    out = lines.select(F.col(column).alias("value"), *(sort_by and [c for c in sort_by] or []))
     if sort_by:
-        out = out.orderBy(*sort_by)
+        ordered = lines.orderBy(*sort_by)
         if files:
-            out = out.coalesce(files)
-        out = out.select("value")
-    elif files:
-        out = out.repartition(files) if files > 1 else out.coalesce(1)
+            ordered = ordered.coalesce(files)
+        out = ordered.select(F.col(column).alias("value"))
+    else:
+        out = lines.select(F.col(column).alias("value"))
+        if files:
+            out = out.repartition(files) if files > 1 else out.coalesce(1)
     out.write.mode(mode).text(path)
 
 

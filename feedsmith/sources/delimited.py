@@ -38,6 +38,33 @@ def rejected_lines(lines: DataFrame, min_fields: int = len(CORPUS_FIELDS),
     return with_fields(lines, value_col, sep).where(F.col("n_fields") < min_fields).select(value_col)
 
 
+def split_limited(value: str, sep: str, limit: int) -> F.Column:
+    """Split into at most ``limit`` fields; the last field keeps the rest of the line whole.
+
+    Trailing empty fields are kept when a limit is given.
+    """
+    from ..functions.columns import regex_escape
+    return F.split(F.col(value), regex_escape(sep), limit)
+
+
+def split_key(key: str, sep: str = "@", names: tuple[str, str] = ("user_id", "item_id")) -> list:
+    """Columns for the two halves of a compound ``a@b`` key (split at the first ``sep``)."""
+    first = F.substring_index(F.col(key), sep, 1)
+    rest = F.when(F.instr(F.col(key), sep) > 0,
+                  F.expr(f"substr({key}, instr({key}, '{sep}') + {len(sep)})"))
+    return [first.alias(names[0]), rest.alias(names[1])]
+
+
+def read_impression_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Impression lines ``user@item`` TAB flag TAB source, exactly three fields, typed."""
+    parsed = with_fields(lines, value_col, "\t").where(F.col("n_fields") == 3)
+    fields = parsed.select(field("fields", 1).alias("key"), field("fields", 2).alias("flag"),
+                           field("fields", 3).alias("source"))
+    return fields.select(*split_key("key"),
+                         F.col("flag").try_cast("int").alias("clicked"),
+                         F.col("source").try_cast("int").alias("page_source"))
+
+
 def read_corpus(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """Corpus lines as ``category, title, content, extra`` (at least four fields)."""
     return read_delimited(lines, CORPUS_FIELDS, keep_value=keep_value)
