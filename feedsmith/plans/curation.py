@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.lexicon import collect_terms, lexicon_segmenter
 from ..functions.sizing import within
@@ -263,13 +262,3 @@ def run_weak_labels(spark: SparkSession, root: str, out: str) -> dict[str, str]:
         paths[name] = f"{out}/{name}"
         write_text(df, paths[name])
     return paths
-
-
-def select_institutions(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Curated institution rows (convenience for callers holding DataFrames)."""
-    return A.institution_articles(articles, dictionary)
-
-
-def local_terms(lines: DataFrame) -> list[str]:
-    """Distinct lexicon terms of a line DataFrame (size-checked)."""
-    return collect_terms(lines.select(F.col("line")), "line")

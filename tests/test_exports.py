@@ -99,3 +99,12 @@ def test_push_entries_reaches_every_key(spark, sf001, tmp_path):
         with open(os.path.join(sink, name), encoding="utf-8") as handle:
             keys += [line.split("\t")[0] for line in handle]
     assert sorted(keys) == sorted(r["key"] for r in entries.collect())
+
+
+def test_weak_label_outputs(spark, sf001, tmp_path):
+    paths = C.run_weak_labels(spark, sf001, str(tmp_path / "weak"))
+    assert _lines(spark, paths["positive"]).count() == C.weak_label_corpus(spark, sf001).count()
+    assert _lines(spark, paths["title_content"]).count() == C.project_corpus(spark, sf001).count()
+    assert _lines(spark, paths["negative"]).count() == C.weak_negatives(spark, sf001).count()
+    assert _lines(spark, paths["release_candidates"]).count() == \
+        C.clean_release_candidates(spark, sf001).count()
