@@ -55,10 +55,13 @@ def run_extract_user_behavior(spark: SparkSession, root: str, out: str, last_day
     """Write daily behaviour records (one folder per day) and impressions in a fixed file count.
 
     Only the requested days are read; days without data are skipped. With
-    dynamic partition overwrite a rerun replaces only the days it holds.
+    dynamic partition overwrite a rerun replaces only the days it holds;
+    impressions go to a folder named by the day range, which a rerun of the
+    same range replaces.
     """
     envelopes = LG.read_daily_logs(table(spark, root, "log_envelopes"), last_day, days)
-    paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions"}
+    first, last = LG.day_range(last_day, days)
+    paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions/{first}_{last}"}
     behavior = behavior_from_envelopes(envelopes)
     write_by_day(B.behavior_lines(behavior), paths["behavior"])
     imps = B.explode_impressions(behavior, keep=("day",))

@@ -143,3 +143,19 @@ def test_curation_job_writes_outputs(spark, sf001, tmp_path):
     for name in ("institution", "curated", "positive", "negative"):
         assert os.path.isdir(paths[name])
     assert spark.read.text(paths["negative"]).count() == C.negative_examples(spark, sf001).count()
+
+
+def test_extract_user_behavior_job(spark, sf001, tmp_path):
+    out = str(tmp_path / "extract")
+    paths = LG.run_extract_user_behavior(spark, sf001, out, "2026-11-30", 30)
+    behavior = spark.read.text(paths["behavior"])
+    full = behavior.count()
+    files = [f for f in os.listdir(paths["impressions"]) if f.startswith("part-")]
+    assert len(files) == 20
+    assert spark.read.text(paths["impressions"]).count() == \
+        LG.extract_user_behavior(spark, sf001, "2026-11-30", 30).count()
+    day = behavior.where("day = '2026-11-30'").count()
+    LG.run_extract_user_behavior(spark, sf001, out, "2026-11-30", 1)
+    again = spark.read.text(paths["behavior"])
+    assert again.count() == full
+    assert again.where("day = '2026-11-30'").count() == day
