@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-INT_PATTERN = r"^-?[0-9]+$"
+# Whole text: optional minus and ASCII digits (\z: no trailing line break).
+INT_PATTERN = r"^-?[0-9]+\z"
 FIELD_SEP = "\u0001"
 
 

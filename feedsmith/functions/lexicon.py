@@ -31,9 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def collect_terms(df: DataFrame, column: str, max_terms: int = MAX_LEXICON_TERMS) -> list[str]:
-    """Distinct non-empty terms of a lexicon column, checked against ``max_terms``."""
+    """Distinct non-null terms of a lexicon column, checked against ``max_terms``.
+
+    An empty line is kept as the empty term (which every text contains).
+    """
     terms = (df.select(F.col(column).alias("term"))
-             .where(F.col("term").isNotNull() & (F.col("term") != ""))
+             .where(F.col("term").isNotNull())
              .distinct())
     rows = terms.limit(max_terms + 1).collect()
     if len(rows) > max_terms:
@@ -45,6 +48,8 @@ def contains_any_term(c: ColumnOrName, terms: list[str]) -> Column:
     """True when the text holds any lexicon term as a literal substring."""
     if not terms:
         return F.lit(False)
+    if "" in terms:
+        return col(c).isNotNull()
     if len(terms) <= MAX_EXPRESSION_TERMS:
         arr = F.array(*[F.lit(t) for t in terms])
         return F.coalesce(F.exists(arr, lambda t: F.instr(col(c), t) > 0), F.lit(False))
@@ -58,7 +63,8 @@ def _automaton_match(terms: list[str]):
         import ahocorasick
         automaton = ahocorasick.Automaton()
         for t in terms:
-            automaton.add_word(t, t)
+            if t:
+                automaton.add_word(t, t)
         automaton.make_automaton()
         return automaton
 

@@ -236,7 +236,7 @@ def content_flags(articles: DataFrame, tag_parents: DataFrame, parent: str = "13
     video tags). ``eligible = template != 4 AND (violence OR (site != 1 AND
     (picture OR (vulgar AND hit))))``.
     """
-    typ = strict_int("type", "int")
+    typ = strict_int("type", "bigint")
     created = strict_int("created_ms", "bigint")
     rows = articles.select(
         "item_id", typ.alias("type"), created.alias("created_ms"),

@@ -105,13 +105,13 @@ WHERE l.known AND a.title IS NOT NULL AND a.publisher IS NOT NULL AND a.keywords
 INSTITUTION_ARTICLES_SQL = _curated(_ends("a.publisher", W.INSTITUTION_SUFFIXES))
 
 LOCAL_MEDIA_ARTICLES_SQL = _curated(
-    "EXISTS (SELECT 1 FROM text_lists p WHERE p.list = 'places' AND p.line <> '' "
+    "EXISTS (SELECT 1 FROM text_lists p WHERE p.list = 'places' "
     "AND contains(a.publisher, p.line))")
 
 LOCAL_RELEASE_ARTICLES_SQL = _curated(
-    "EXISTS (SELECT 1 FROM text_lists p WHERE p.list = 'places' AND p.line <> '' "
+    "EXISTS (SELECT 1 FROM text_lists p WHERE p.list = 'places' "
     "AND contains(a.publisher, p.line)) "
-    "AND EXISTS (SELECT 1 FROM text_lists r WHERE r.list = 'release_phrases' AND r.line <> '' "
+    "AND EXISTS (SELECT 1 FROM text_lists r WHERE r.list = 'release_phrases' "
     "AND contains(a.title, r.line))")
 
 LOW_QUALITY_ARTICLES_SQL = _curated("(TRY_CAST(a.status AS INTEGER) & 32) <> 0", metric="status")
@@ -143,7 +143,7 @@ WHERE coalesce(c.category, '') <> ''
 VULGAR_CONTENT_INDEX_SQL = """
 WITH a AS (
   SELECT item_id,
-         CASE WHEN regexp_full_match(type, '-?[0-9]+') THEN TRY_CAST(type AS INTEGER) END AS typ,
+         CASE WHEN regexp_full_match(type, '-?[0-9]+') THEN TRY_CAST(type AS BIGINT) END AS typ,
          CASE WHEN regexp_full_match(created_ms, '-?[0-9]+') THEN TRY_CAST(created_ms AS BIGINT) END AS created,
          coalesce(CASE WHEN regexp_full_match(read_count, '-?[0-9]+') THEN TRY_CAST(read_count AS BIGINT) END, 0)
            + 5 * coalesce(CASE WHEN regexp_full_match(comment_count, '-?[0-9]+')
