@@ -5,10 +5,10 @@ labels, content, metric``. ``labels`` is the article's text tag ids mapped
 to dictionary names and joined by ``_``; an article with any unknown id is
 dropped.
 
-The tag dictionary and the tag-parent table are small dimensions. They
-are joined without shuffling the article side: the planner broadcasts them
-when their estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
-and falls back to a shuffle join otherwise.
+The tag dictionary and the tag-parent table are small dimensions. Within a
+checked size they become map or set literals, so tag names are resolved
+inside the scan stage with no join and no shuffle of the (wide) article
+rows. Beyond the bound the lookups fall back to joins.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from ..functions import wordlists as W
 from ..functions.columns import (contains_all, contains_any, contains_none, ends_with_any,
                                  non_empty, strict_int, tag_fields, unit_hash)
 from ..functions.lexicon import contains_any_term
+from ..functions.lookup import literal_map, literal_set
 from .behavior import TEXT_TAGS
 
 TEXT_PREFIX = "v1.1_text_"
@@ -88,17 +89,29 @@ def top_categories(dictionary: DataFrame) -> DataFrame:
             .agg(F.substring_index(F.max("name"), "-", 1).alias("category")))
 
 
+def _text_ids(rows: DataFrame) -> Column:
+    return F.transform(text_tags(rows), lambda t: F.regexp_replace(t, "^v1\\.1_text_", ""))
+
+
 def with_labels(rows: DataFrame, names: DataFrame, keep: Iterable[str]) -> DataFrame:
     """Add ``labels`` (text tag names in order, ``_``-joined) and drop rows with an unknown id.
 
-    Rows are exploded with their positions, matched with the (broadcast)
-    name table, and regrouped by ``item_id``. The exploded rows of an
-    article sit in one input partition, so map-side partial aggregation
-    folds them back before the shuffle.
+    ``names`` holds ``tag_id, short_name``. Within the literal bound the
+    names are a map literal and each row is resolved on its own (no join,
+    no shuffle). Otherwise rows are exploded with their positions, joined
+    with the names and regrouped by ``item_id``; the exploded rows of an
+    article sit in one input partition, so partial aggregation folds them
+    back before the shuffle.
     """
     keep = list(keep)
-    ids = F.transform(text_tags(rows), lambda t: F.regexp_replace(t, "^v1\\.1_text_", ""))
-    exploded = rows.select(*keep, F.posexplode_outer(ids).alias("pos", "tag_id"))
+    lookup = literal_map(names, "tag_id", "short_name")
+    if lookup is not None:
+        ids = _text_ids(rows)
+        resolved = rows.select(*keep, F.transform(ids, lambda i: F.try_element_at(lookup, i))
+                               .alias("_names"))
+        return (resolved.where(F.forall("_names", lambda n: n.isNotNull()))
+                .withColumn("labels", F.array_join("_names", "_")).drop("_names"))
+    exploded = rows.select(*keep, F.posexplode_outer(_text_ids(rows)).alias("pos", "tag_id"))
     joined = exploded.join(names, "tag_id", "left")
     named = F.when(F.col("pos").isNotNull(), F.struct("pos", "short_name"))
     grouped = joined.groupBy("item_id").agg(
@@ -173,10 +186,16 @@ def articles_by_category(articles: DataFrame, dictionary: DataFrame,
     """
     tagged = tagged_articles(articles)
     ids = F.transform("tags", lambda t: F.regexp_replace(t, "^v1\\.1_text_", ""))
-    exploded = tagged.select("title", "content", F.explode(ids).alias("tag_id"))
-    joined = exploded.join(top_categories(dictionary), "tag_id", "left")
+    categories = top_categories(dictionary)
+    lookup = literal_map(categories, "tag_id", "category")
+    if lookup is not None:
+        exploded = tagged.select("title", "content", F.explode(
+            F.array_distinct(F.transform(ids, lambda i: F.try_element_at(lookup, i)))).alias("category"))
+    else:
+        exploded = (tagged.select("title", "content", F.explode(ids).alias("tag_id"))
+                    .join(categories, "tag_id", "left"))
     category = F.coalesce(F.col("category"), F.lit(""))
-    kept = joined.where((category != "") & ~category.isin(*list(exclude)))
+    kept = exploded.where((category != "") & ~category.isin(*list(exclude)))
     return kept.select(category.alias("category"), "title", "content").distinct()
 
 
@@ -253,11 +272,16 @@ def content_flags(articles: DataFrame, tag_parents: DataFrame, parent: str = "13
 
     marked = (tag_parents.where(F.try_element_at("parents", F.lit(1)) == parent)
               .select("tag").distinct())
-    hits = (rows.select("item_id", F.explode("tags").alias("tag"))
-            .join(marked, "tag", "left_semi")
-            .select("item_id").distinct()
-            .withColumn("hit", F.lit(True)))
-    flagged = rows.join(hits, "item_id", "left").withColumn("hit", F.coalesce("hit", F.lit(False)))
+    marked_set = literal_set(marked, "tag")
+    if marked_set is not None:
+        flagged = rows.withColumn("hit", F.exists("tags", lambda t: F.array_contains(marked_set, t)))
+    else:
+        hits = (rows.select("item_id", F.explode("tags").alias("tag"))
+                .join(marked, "tag", "left_semi")
+                .select("item_id").distinct()
+                .withColumn("hit", F.lit(True)))
+        flagged = (rows.join(hits, "item_id", "left")
+                   .withColumn("hit", F.coalesce("hit", F.lit(False))))
     picture = F.col("flags").bitwiseAND(2) != 0
     violence = F.col("flags").bitwiseAND(4) != 0
     vulgar = F.col("flags").bitwiseAND(8) != 0

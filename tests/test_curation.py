@@ -77,3 +77,15 @@ def test_cap_keeps_support(spark, sf001):
     support = {(r["label_a"], r["label_b"]): r["support"] for r in full}
     for row in capped:
         assert row[2] == support[(row[0], row[1])]
+
+
+@pytest.mark.parametrize("query,sql", [
+    (P.institution_articles, Q.INSTITUTION_ARTICLES_SQL),
+    (P.resolve_tag_names, Q.RESOLVE_TAG_NAMES_SQL),
+    (P.articles_by_category, Q.ARTICLES_BY_CATEGORY_SQL),
+    (P.vulgar_content_index, Q.VULGAR_CONTENT_INDEX_SQL),
+], ids=["institution", "resolve", "category", "vulgar"])
+def test_join_fallback_beyond_literal_bound(spark, odd, monkeypatch, query, sql):
+    from feedsmith.functions import lookup
+    monkeypatch.setattr(lookup, "MAX_LITERAL_ENTRIES", 3)
+    assert_same_rows(query(spark, odd), odd, sql)
