@@ -82,6 +82,17 @@ def clicks_by_page_source(imps: DataFrame, excluded_devices: DataFrame,
             .groupBy("page_source").agg(F.count(F.lit(1)).alias("clicks")))
 
 
+def page_source_ctr(imps: DataFrame) -> DataFrame:
+    """``day, page_source, clicks, pv, ctr``: daily click-through rate per page source.
+
+    A null page source forms its own group. Few groups, so partial
+    aggregation leaves almost nothing to shuffle.
+    """
+    counts = imps.groupBy("day", "page_source").agg(
+        F.sum("clicked").cast("long").alias("clicks"), F.count(F.lit(1)).alias("pv"))
+    return counts.withColumn("ctr", F.col("clicks") / F.col("pv"))
+
+
 def tag_event_counts(imps: DataFrame, articles: DataFrame) -> DataFrame:
     """``clicked, tag, n``: tag occurrences on clicked and on viewed impressions.
 

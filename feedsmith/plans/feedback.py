@@ -96,6 +96,11 @@ def clicks_by_page_source(spark: SparkSession, root: str) -> DataFrame:
                                    text_list(spark, root, "excluded_devices"))
 
 
+def page_source_ctr(spark: SparkSession, root: str) -> DataFrame:
+    """Daily clicks, impressions and CTR per page source."""
+    return B.page_source_ctr(impressions(spark, root, keep=("day",)))
+
+
 # --------------------------------------------------------------- statistics
 
 def item_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -186,3 +186,8 @@ SELECT day, concat_ws(chr(9), CASE WHEN event_code = 3 THEN '1' ELSE '0' END, us
 FROM feed_events
 WHERE event_code IN (3, 4) AND os = 1 AND user_id IS NOT NULL AND user_id <> ''
 """
+
+PAGE_SOURCE_CTR_SQL = f"""WITH {IMPRESSIONS_CTE}
+SELECT day, page_source, CAST(sum(clicked) AS BIGINT) AS clicks, CAST(count(*) AS BIGINT) AS pv,
+       sum(clicked) / count(*) AS ctr
+FROM imps GROUP BY day, page_source"""

@@ -32,6 +32,7 @@ CASES = [
     (P.tag_click_view_ratio, Q.TAG_CLICK_VIEW_RATIO_SQL),
     (P.merge_daily_counts, Q.MERGED_DAILY_COUNTS_SQL),
     (P.write_delimited, Q.BEHAVIOR_LINES_SQL),
+    (P.page_source_ctr, Q.PAGE_SOURCE_CTR_SQL),
 ]
 
 
