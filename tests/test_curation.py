@@ -89,3 +89,29 @@ def test_join_fallback_beyond_literal_bound(spark, odd, monkeypatch, query, sql)
     from feedsmith.functions import lookup
     monkeypatch.setattr(lookup, "MAX_LITERAL_ENTRIES", 3)
     assert_same_rows(query(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scan_articles_labels_match_json(spark, request, folder):
+    import json
+    root = request.getfixturevalue(folder)
+    cells = duck_rows(root, "SELECT row_key, value, ts FROM article_cells "
+                            "WHERE family = 'a' AND qualifier = 'mmLabel'")
+    latest = {}
+    for key, value, ts in cells:
+        if key not in latest or ts > latest[key][0]:
+            latest[key] = (ts, value)
+    want = {}
+    for key, (_, value) in latest.items():
+        try:
+            parsed = json.loads(value)
+        except ValueError:
+            parsed = None
+        want[key] = None if parsed is None else {
+            k: [(e["tag"], e["score"]) for e in v] for k, v in parsed.items()}
+    got = {}
+    for r in P.scan_articles(spark, root).select("item_id", "label_map").collect():
+        if r["item_id"] in want:
+            got[r["item_id"]] = None if r["label_map"] is None else {
+                k: [(e["tag"], e["score"]) for e in v] for k, v in r["label_map"].items()}
+    assert got == want
