@@ -105,12 +105,17 @@ def build_vocabulary(top: DataFrame, min_length: int = 2, start: int = 1) -> Dat
     return dense_index(terms, "term", start)
 
 
-def vectorize(docs: DataFrame, weighted: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def vectorize(docs: DataFrame, weighted: DataFrame, vocabulary: DataFrame,
+              broadcast_vocabulary: bool = False) -> DataFrame:
     """``doc_id, label, features``: (idx, weight) per vocabulary term in ascending idx.
 
-    Every document is kept; one without vocabulary terms gets ``[]``.
+    Every document is kept; one without vocabulary terms gets ``[]``. With
+    ``broadcast_vocabulary`` (its row count checked by the caller) the
+    vocabulary is broadcast, so the weighted terms are not shuffled by term
+    (a term present in every document would otherwise make one hot key).
     """
-    pairs = weighted.join(vocabulary, "term", "inner").select(
+    vocab = F.broadcast(vocabulary) if broadcast_vocabulary else vocabulary
+    pairs = weighted.join(vocab, "term", "inner").select(
         "doc_id", F.struct(F.col("idx").cast("int").alias("idx"), F.col("weight")).alias("f"))
     vectors = pairs.groupBy("doc_id").agg(F.sort_array(F.collect_list("f")).alias("features"))
     empty = F.array().cast("array<struct<idx:int,weight:double>>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sizing import within
 from ..operators import features as FT
 from ..operators import sampling as SM
 from ..sinks.libsvm import write_libsvm
@@ -45,7 +46,7 @@ def vectorize(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root)
     weighted = FT.tfidf(docs)
     vocab = FT.build_vocabulary(FT.top_terms_per_document(weighted))
-    return FT.vectorize(docs, weighted, vocab)
+    return FT.vectorize(docs, weighted, vocab, within(vocab))
 
 
 def supplied_vocabulary(lines: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def tfidf_libsvm_export(spark: SparkSession, root: str) -> DataFrame:
     """Sparse TF-IDF vectors over the supplied term index."""
     docs = _docs(spark, root)
     vocab = supplied_vocabulary(text_list(spark, root, "vocabulary"))
-    return FT.vectorize(docs, FT.tfidf(docs), vocab)
+    return FT.vectorize(docs, FT.tfidf(docs), vocab, within(vocab))
 
 
 def write_libsvm_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +95,10 @@ def heldout_vectors(split: DataFrame, train_weights: DataFrame, vocab: DataFrame
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     n_train = train.count()
-    train_vecs = FT.vectorize(train, train_weights, vocab).withColumn("split", F.lit("train"))
+    small = within(vocab)
+    train_vecs = FT.vectorize(train, train_weights, vocab, small).withColumn("split", F.lit("train"))
     test_vecs = (FT.vectorize(test.withColumn("label", F.lit(-1)),
-                              FT.tfidf_heldout(test, n_train), vocab)
+                              FT.tfidf_heldout(test, n_train), vocab, small)
                  .withColumn("split", F.lit("test")))
     return train_vecs.unionByName(test_vecs).select("doc_id", "split", "label", "features")
 
@@ -153,7 +155,7 @@ def run_training_files(spark: SparkSession, root: str, out: str) -> dict[str, st
     vocab.write.mode("overwrite").parquet(paths["vocabulary"])
     vocab = spark.read.parquet(paths["vocabulary"])
     split = SM.train_test_split(SM.labelled_documents(docs)).select("doc_id", "split")
-    vectors = FT.vectorize(docs, weighted, vocab).join(split, "doc_id", "inner")
+    vectors = FT.vectorize(docs, weighted, vocab, within(vocab)).join(split, "doc_id", "inner")
     for part in ("train", "test"):
         write_libsvm(vectors.where(F.col("split") == part), paths[part])
     return paths
