@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .schemas import TABLE_SCHEMAS
 
-def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the folder ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+def table(spark: SparkSession, root: str, name: str, infer: bool = False) -> DataFrame:
+    """Read one table of the folder ``root``, with its declared schema unless ``infer``."""
+    reader = spark.read
+    if not infer and name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def text_list(spark: SparkSession, root: str, name: str) -> DataFrame:
