@@ -32,17 +32,25 @@ def day_slices(imps: DataFrame, item_tags: DataFrame) -> DataFrame:
             .agg(F.sum("clicks").alias("clicks"), F.sum("pv").alias("pv")))
 
 
-def merge_slices(slices: DataFrame) -> DataFrame:
-    """``user_id, tag, clicks, pv, days``: totals over slices and the days holding the pair."""
+def merge_slices(slices: DataFrame, one_row_per_day: bool = False) -> DataFrame:
+    """``user_id, tag, clicks, pv, days``: totals over slices and the days holding the pair.
+
+    Day slices written per day hold one row per (day, user, tag), so days
+    are a row count; partial slices from stream batches may repeat a day
+    and are first folded per day.
+    """
+    if not one_row_per_day:
+        slices = slices.groupBy("day", "user_id", "tag").agg(
+            F.sum("clicks").alias("clicks"), F.sum("pv").alias("pv"))
     return slices.groupBy("user_id", "tag").agg(
         F.sum("clicks").alias("clicks"), F.sum("pv").alias("pv"),
-        F.countDistinct("day").alias("days"))
+        F.count(F.lit(1)).alias("days"))
 
 
 def merged_counts(events: DataFrame, articles: DataFrame) -> DataFrame:
     """Totals with day counts straight from events (no slice table)."""
     imps = B.impressions(events, keep=("day",))
-    return merge_slices(day_slices(imps, B.item_tag_pairs(articles)))
+    return merge_slices(day_slices(imps, B.item_tag_pairs(articles)), one_row_per_day=True)
 
 
 def finished_days(spark: SparkSession, path: str) -> list:
@@ -82,8 +90,8 @@ def update_daily_slices(spark: SparkSession, events: DataFrame, articles: DataFr
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Totals over the slice table."""
-    return merge_slices(spark.read.parquet(path))
+    """Totals over the slice table (one row per day and pair: days are replaced whole)."""
+    return merge_slices(spark.read.parquet(path), one_row_per_day=True)
 
 
 def stream_daily_slices(spark: SparkSession, events_path: str, events_schema, articles: DataFrame,

@@ -124,7 +124,7 @@ def test_streamed_slices_equal_batch(spark, sf001, tmp_path):
     slices = str(tmp_path / "stream_slices")
     DC.stream_daily_slices(spark, src, events.schema, table(spark, sf001, "articles"), slices,
                            str(tmp_path / "ckpt"), max_files_per_trigger=2)
-    merged = DC.read_merged(spark, slices)
+    merged = DC.merge_slices(spark.read.parquet(slices).drop("batch"))
     assert normalise(merged.collect()) == normalise(P.merge_daily_counts(spark, sf001).collect())
 
 
