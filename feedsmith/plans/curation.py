@@ -233,7 +233,7 @@ def run_curation(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """
     paths = {n: f"{out}/{n}" for n in ("institution", "curated", "positive", "negative")}
     inst = institution_articles(spark, root)
-    inst.write.mode("overwrite").parquet(paths["institution"] + "_table")
+    inst.write.mode("errorifexists").parquet(paths["institution"] + "_table")
     inst = spark.read.parquet(paths["institution"] + "_table")
     write_text(inst.select(join_fields("title", "publisher", "keywords", "labels", "content",
                                        "metric").alias("value")), paths["institution"])

@@ -42,18 +42,18 @@ def run_user_click_statistics(spark: SparkSession, root: str, out: str) -> dict[
                    "tag_reach", "tag_means")
     imps = P.impressions(spark, root)
     items = S.item_stats(imps)
-    items.write.mode("overwrite").parquet(paths["item_stats"])
+    items.write.mode("errorifexists").parquet(paths["item_stats"])
     items = spark.read.parquet(paths["item_stats"])
-    S.tag_item_stats(items, P.item_tags(spark, root)).write.mode("overwrite").parquet(
+    S.tag_item_stats(items, P.item_tags(spark, root)).write.mode("errorifexists").parquet(
         paths["tag_item_stats"])
-    S.user_tag_stats(imps, P.item_tags(spark, root)).write.mode("overwrite").parquet(
+    S.user_tag_stats(imps, P.item_tags(spark, root)).write.mode("errorifexists").parquet(
         paths["user_tag_stats"])
     user_tags = spark.read.parquet(paths["user_tag_stats"])
     tags = S.tag_stats(user_tags)
-    tags.write.mode("overwrite").parquet(paths["tag_stats"])
+    tags.write.mode("errorifexists").parquet(paths["tag_stats"])
     tags = spark.read.parquet(paths["tag_stats"])
-    tags.select("tag", "users").write.mode("overwrite").parquet(paths["tag_reach"])
-    S.tag_means(tags).write.mode("overwrite").parquet(paths["tag_means"])
+    tags.select("tag", "users").write.mode("errorifexists").parquet(paths["tag_reach"])
+    S.tag_means(tags).write.mode("errorifexists").parquet(paths["tag_means"])
     return paths
 
 
@@ -65,7 +65,7 @@ def run_user_tag_click_report(spark: SparkSession, root: str, out: str) -> dict[
     tags = S.tag_stats(user_tags)
     write_text(tags.select(F.concat_ws("\t", "tag", F.col("pv").cast("string"),
                                        decimal_text("ctr", 4)).alias("value")), paths["tag_ctr"])
-    P.user_tag_click_report(spark, root).write.mode("overwrite").parquet(paths["summary"])
+    P.user_tag_click_report(spark, root).write.mode("errorifexists").parquet(paths["summary"])
     return paths
 
 
@@ -93,7 +93,7 @@ def run_clicks_by_page_source(spark: SparkSession, root: str, out: str) -> dict[
 def run_smoothed(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """The smoothed user-tag table."""
     paths = _paths(out, "smoothed")
-    P.smooth_user_tag_ctr(spark, root).write.mode("overwrite").parquet(paths["smoothed"])
+    P.smooth_user_tag_ctr(spark, root).write.mode("errorifexists").parquet(paths["smoothed"])
     return paths
 
 
@@ -119,7 +119,7 @@ def run_article_exports(spark: SparkSession, root: str, out: str) -> dict[str, s
                        ("local_release", C.local_release_articles(spark, root)),
                        ("low_quality", C.low_quality_articles(spark, root))):
         write_text(rows.select(join_fields(*six).alias("value")), paths[name])
-    C.vulgar_content_index(spark, root).write.mode("overwrite").parquet(paths["index"])
+    C.vulgar_content_index(spark, root).write.mode("errorifexists").parquet(paths["index"])
     return paths
 
 
@@ -137,11 +137,11 @@ def run_read_delimited(spark: SparkSession, root: str, out: str) -> tuple[dict[s
     paths = _paths(out, "corpus")
     lines = table(spark, root, "corpus_lines")
     parsed = D.with_fields(lines)
-    parsed.write.mode("overwrite").parquet(paths["corpus"] + "_fields")
+    parsed.write.mode("errorifexists").parquet(paths["corpus"] + "_fields")
     parsed = spark.read.parquet(paths["corpus"] + "_fields")
     kept = parsed.where(F.col("n_fields") >= 4).select(
         *[F.get("fields", i).alias(n) for i, n in enumerate(D.CORPUS_FIELDS)])
-    kept.write.mode("overwrite").parquet(paths["corpus"])
+    kept.write.mode("errorifexists").parquet(paths["corpus"])
     rejected = parsed.where(F.col("n_fields") < 4).count()
     return paths, rejected
 
@@ -177,7 +177,7 @@ def run_train_test_split(spark: SparkSession, root: str, out: str) -> dict[str,
     paths = _paths(out, "train", "test")
     split = FE.train_test_split(spark, root)
     for part in ("train", "test"):
-        split.where(F.col("split") == part).write.mode("overwrite").parquet(paths[part])
+        split.where(F.col("split") == part).write.mode("errorifexists").parquet(paths[part])
     return paths
 
 
@@ -188,7 +188,7 @@ def run_heldout_libsvm(spark: SparkSession, root: str, out: str) -> dict[str, st
     split = SM.train_test_split(docs)
     train = split.where(F.col("split") == "train")
     train_weights = FT.tfidf(train)
-    FT.build_vocabulary(FT.top_terms_per_document(train_weights)).write.mode("overwrite").parquet(
+    FT.build_vocabulary(FT.top_terms_per_document(train_weights)).write.mode("errorifexists").parquet(
         paths["vocabulary"])
     vocab = spark.read.parquet(paths["vocabulary"])
     vectors = FE.heldout_vectors(split, train_weights, vocab)

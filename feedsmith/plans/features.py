@@ -152,7 +152,7 @@ def run_training_files(spark: SparkSession, root: str, out: str) -> dict[str, st
     weighted = FT.tfidf(docs)
     vocab = FT.build_vocabulary(FT.top_terms_per_document(weighted))
     paths = {n: f"{out}/{n}" for n in ("vocabulary", "train", "test")}
-    vocab.write.mode("overwrite").parquet(paths["vocabulary"])
+    vocab.write.mode("errorifexists").parquet(paths["vocabulary"])
     vocab = spark.read.parquet(paths["vocabulary"])
     split = SM.train_test_split(SM.labelled_documents(docs)).select("doc_id", "split")
     vectors = FT.vectorize(docs, weighted, vocab, within(vocab)).join(split, "doc_id", "inner")

@@ -228,12 +228,12 @@ def run_graylist(spark: SparkSession, user_tags: DataFrame, out: str,
 
     paths = {name: f"{out}/{name}" for name in
              ("user_tag_stats", "tag_stats", "graylist", "graylist_text", "profiles", "entries", "audit")}
-    user_tags.write.mode("overwrite").parquet(paths["user_tag_stats"])
+    user_tags.write.mode("errorifexists").parquet(paths["user_tag_stats"])
     user_tags = spark.read.parquet(paths["user_tag_stats"])
-    S.tag_stats(user_tags).write.mode("overwrite").parquet(paths["tag_stats"])
+    S.tag_stats(user_tags).write.mode("errorifexists").parquet(paths["tag_stats"])
     # The written per-tag table's row count is the proven bound for broadcasting it.
     scores = graylist_scores(user_tags, within(spark.read.parquet(paths["tag_stats"])))
-    scores.write.mode("overwrite").parquet(paths["graylist"])
+    scores.write.mode("errorifexists").parquet(paths["graylist"])
     scores = spark.read.parquet(paths["graylist"])
     write_text(FB.graylist_text(FB.user_graylist(scores)), paths["graylist_text"], files=10)
     profiles = serving.publish_profiles(FB.profile_rows(scores, PROFILE_VERSION), previous_profiles)
@@ -243,7 +243,7 @@ def run_graylist(spark: SparkSession, user_tags: DataFrame, out: str,
     serving.write_snapshot(entries, paths["entries"])
     keys = scores.select(F.concat(F.lit(GRAY_PREFIX), F.col("user_id")).alias("key")).distinct()
     audit = serving.read_back(keys, spark.read.parquet(paths["entries"]), now)
-    audit.write.mode("overwrite").parquet(paths["audit"])
+    audit.write.mode("errorifexists").parquet(paths["audit"])
     return paths
 
 

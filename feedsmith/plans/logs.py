@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import behavior as B
 from ..operators import feedback as FB
 from ..operators import stats as S
-from ..sinks.text import write_by_day, write_text
+from ..sinks.text import write_by_day, write_replacing_partition
 from ..sources import logs as LG
 from ..sources.tables import table
 from .feedback import graylist_scores, run_graylist, tags_bounded
@@ -56,19 +56,20 @@ def run_extract_user_behavior(spark: SparkSession, root: str, out: str, last_day
 
     Only the requested days are read; days without data are skipped. With
     dynamic partition overwrite a rerun replaces only the days it holds;
-    impressions go to a folder named by the day range, which a rerun of the
-    same range replaces.
+    impressions go to the partition ``range=<first>_<last>``, which only a
+    rerun of the same range replaces.
     """
     envelopes = LG.read_daily_logs(table(spark, root, "log_envelopes"), last_day, days)
     first, last = LG.day_range(last_day, days)
-    paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions/{first}_{last}"}
+    paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions/range={first}_{last}"}
     behavior = behavior_from_envelopes(envelopes)
     write_by_day(B.behavior_lines(behavior), paths["behavior"])
     imps = B.explode_impressions(behavior, keep=("day",))
     lines = imps.select(F.concat_ws("\t", F.concat_ws("@", "user_id", "item_id"),
                                     F.col("clicked").cast("string"),
                                     F.col("page_source").cast("string")).alias("value"))
-    write_text(lines, paths["impressions"], files=impression_files)
+    write_replacing_partition(lines, f"{out}/impressions", "range", f"{first}_{last}",
+                              files=impression_files)
     return paths
 
 
@@ -76,7 +77,7 @@ def run_graylist_from_logs(spark: SparkSession, root: str, out: str) -> dict[str
     """Decode envelopes, write impressions and statistics, then score and publish gray lists."""
     imps_path = f"{out}/impressions"
     impressions_from_envelopes(table(spark, root, "log_envelopes")).write.mode(
-        "overwrite").parquet(imps_path)
+        "errorifexists").parquet(imps_path)
     imps = spark.read.parquet(imps_path)
     item_tags = B.item_tag_pairs(table(spark, root, "articles"))
     paths = run_graylist(spark, S.user_tag_stats(imps, item_tags), out)

@@ -24,8 +24,8 @@ def libsvm_lines(vectors: DataFrame, places: int = 3) -> DataFrame:
 
 
 def write_libsvm(vectors: DataFrame, path: str, places: int = 3, files: int | None = None) -> None:
-    """Write LIBSVM lines as text files under ``path`` (replacing it)."""
+    """Write LIBSVM lines as text files under ``path`` (which must not exist yet)."""
     lines = libsvm_lines(vectors, places).select(F.col("line").alias("value"))
     if files:
         lines = lines.repartition(files)
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)

@@ -13,10 +13,11 @@ def join_fields(*cols, sep: str = FIELD_SEP) -> F.Column:
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def write_text(lines: DataFrame, path: str, files: int | None = None, mode: str = "overwrite",
+def write_text(lines: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists",
                value_col: str | None = None, sort_by: list | None = None) -> None:
     """Write one string column as text lines.
 
+    The target must not exist unless another ``mode`` is asked for.
     ``files`` sets the file count. ``sort_by`` (columns or sort expressions
     over ``lines``) writes a globally ordered output through Spark's
     range-partitioned sort; with ``files`` the ordered partitions are then
@@ -35,15 +36,28 @@ def write_text(lines: DataFrame, path: str, files: int | None = None, mode: str
     out.write.mode(mode).text(path)
 
 
-def write_by_day(lines: DataFrame, path: str, day_col: str = "day", value_col: str = "line",
-                 mode: str = "overwrite") -> None:
+def write_by_day(lines: DataFrame, path: str, day_col: str = "day", value_col: str = "line") -> None:
     """Write lines into one ``day=YYYY-MM-DD`` folder per day.
 
     With dynamic partition overwrite, rerunning a day replaces only that
-    day's folder. Each task sorts its rows by day and writes one file per day
+    day's folder; folders of other days are left as they are. Each task sorts its rows by day and writes one file per day
     it holds; no shuffle, so a heavy day is still written by many tasks.
     """
     out = lines.select(F.col(value_col).alias("value"), F.col(day_col).alias("day"))
-    (out.sortWithinPartitions("day").write.mode(mode)
+    (out.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").text(path))
+
+
+def write_replacing_partition(lines: DataFrame, path: str, column: str, value: str,
+                              files: int | None = None) -> None:
+    """Write lines as the single partition ``column=value`` of ``path``.
+
+    Dynamic partition overwrite replaces that partition only, so a rerun
+    with the same value replaces its own earlier output and nothing else.
+    """
+    out = lines.select(F.col(lines.columns[0]).alias("value"))
+    if files:
+        out = out.repartition(files)
+    (out.withColumn(column, F.lit(value)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).text(path))

@@ -98,8 +98,9 @@ def stream_daily_slices(spark: SparkSession, events_path: str, events_schema, ar
                         slices_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
     """Run a Structured Streaming query that appends partial day slices, then stop.
 
-    Each micro-batch writes ``batch=<id>/day=.../`` with overwrite, so a
-    batch replayed after a failure replaces its own output. Totals are then
+    Each micro-batch writes ``batch=<id>/day=.../`` with dynamic partition
+    overwrite, so a batch replayed after a failure replaces its own output
+    and nothing else. Totals are then
     ``merge_slices`` over the whole slice table. Uses ``availableNow`` so
     the call processes what is there and returns.
     """
@@ -111,8 +112,9 @@ def stream_daily_slices(spark: SparkSession, events_path: str, events_schema, ar
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         imps = B.impressions(batch, keep=("day",))
-        (day_slices(imps, item_tags).write.mode("overwrite")
-         .partitionBy("day").parquet(f"{slices_path}/batch={batch_id}"))
+        slices = day_slices(imps, item_tags).withColumn("batch", F.lit(batch_id))
+        (slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch", "day").parquet(slices_path))
 
     query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
