@@ -206,9 +206,10 @@ def publish_entries(spark: SparkSession, root: str, now: str = PUBLISH_AT,
 
 def read_back_entries(spark: SparkSession, root: str, at: str = AUDIT_AT) -> DataFrame:
     """Audit of the published entries at a later time."""
-    scores = publish_graylist(spark, root)
-    entries = serving.publish_entries(FB.graylist_payloads(scores), GRAY_PREFIX, PUBLISH_AT, 90)
-    keys = scores.select(F.concat(F.lit(GRAY_PREFIX), F.col("user_id")).alias("key")).distinct()
+    payloads = FB.graylist_payloads(publish_graylist(spark, root))
+    entries = serving.publish_entries(payloads, GRAY_PREFIX, PUBLISH_AT, 90)
+    # One payload row per gray-listed user, so its keys are every user once.
+    keys = payloads.select(F.concat(F.lit(GRAY_PREFIX), F.col("user_id")).alias("key"))
     return serving.read_back(keys, entries, at)
 
 
