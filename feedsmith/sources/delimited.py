@@ -18,14 +18,16 @@ def with_fields(lines: DataFrame, value_col: str = "value", sep: str = FIELD_SEP
 
 def read_delimited(lines: DataFrame, names: tuple[str, ...] = CORPUS_FIELDS,
                    min_fields: int | None = None, value_col: str = "value",
-                   sep: str = FIELD_SEP, keep_value: bool = False) -> DataFrame:
-    """Typed rows of the lines that have at least ``min_fields`` fields.
+                   sep: str = FIELD_SEP, keep_value: bool = False, exact: bool = False) -> DataFrame:
+    """Typed rows of the lines that have at least (or, with ``exact``, exactly) ``min_fields`` fields.
 
-    Fields are taken as written (no trimming); fields beyond ``names`` are
-    ignored. ``min_fields`` defaults to ``len(names)``.
+    Fields are counted after trailing empty fields are dropped and taken as
+    written (no trimming); fields beyond ``names`` are ignored. ``min_fields``
+    defaults to ``len(names)``.
     """
     need = len(names) if min_fields is None else min_fields
-    parsed = with_fields(lines, value_col, sep).where(F.col("n_fields") >= need)
+    count = F.col("n_fields")
+    parsed = with_fields(lines, value_col, sep).where(count == need if exact else count >= need)
     cols = [field("fields", i + 1).alias(name) for i, name in enumerate(names)]
     if keep_value:
         cols.append(F.col(value_col))

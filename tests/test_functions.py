@@ -50,3 +50,14 @@ def test_unit_hash_matches_python(spark):
     got = [r[0] for r in df.select(unit_hash("1", "k")).collect()]
     want = [int(hashlib.md5(f"1:{k}".encode()).hexdigest()[:8], 16) / 2 ** 32 for k in (1, 42, 8589934592)]
     assert got == want
+
+
+def test_read_delimited_exact_and_minimum(spark):
+    from feedsmith.sources.delimited import read_delimited
+    # Made-up tab-separated lines with 2, 3 and 4 fields (one with a trailing empty field).
+    lines = spark.createDataFrame([("a\tb",), ("a\tb\tc",), ("a\tb\tc\td",), ("a\tb\tc\t",)], "value string")
+    names = ("x", "y", "z")
+    exact = read_delimited(lines, names, sep="\t", exact=True).collect()
+    at_least = read_delimited(lines, names, sep="\t").collect()
+    assert [tuple(r) for r in exact] == [("a", "b", "c"), ("a", "b", "c")]
+    assert len(at_least) == 3
