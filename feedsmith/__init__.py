@@ -17,6 +17,7 @@ Layout:
   write) results.
 * ``streaming``  Incremental daily count slices (batch and Structured
   Streaming).
+* ``jobs``       Command-line entry that runs one write job by name.
 """
 
 __version__ = "0.1.0"
