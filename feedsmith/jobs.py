@@ -29,6 +29,7 @@ JOBS = {
     "graylist-from-logs": logs.run_graylist_from_logs,
     "extract-behavior": logs.run_extract_user_behavior,
     "click-statistics": exports.run_user_click_statistics,
+    "tagged-impressions": exports.run_tagged_impressions,
     "click-report": exports.run_user_tag_click_report,
     "tag-event-counts": exports.run_tag_event_counts,
     "page-source-clicks": exports.run_clicks_by_page_source,

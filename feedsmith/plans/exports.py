@@ -90,6 +90,16 @@ def run_clicks_by_page_source(spark: SparkSession, root: str, out: str) -> dict[
     return paths
 
 
+def run_tagged_impressions(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Tagged impressions as ``clicked TAB item_id TAB tag,tag`` lines."""
+    paths = _paths(out, "tagged_impressions")
+    rows = P.attach_item_tags(spark, root)
+    write_text(rows.select(F.concat_ws("\t", F.col("clicked").cast("string"), "item_id",
+                                       F.array_join("tags", ",")).alias("value")),
+               paths["tagged_impressions"])
+    return paths
+
+
 def run_smoothed(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """The smoothed user-tag table."""
     paths = _paths(out, "smoothed")

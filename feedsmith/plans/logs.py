@@ -51,7 +51,8 @@ def graylist_from_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_extract_user_behavior(spark: SparkSession, root: str, out: str, last_day: str = LAST_DAY,
-                              days: int = DAYS, impression_files: int = 20) -> dict[str, str]:
+                              days: int = DAYS, impression_files: int = 20,
+                              behavior_files: int | None = None) -> dict[str, str]:
     """Write daily behaviour records (one folder per day) and impressions in a fixed file count.
 
     Only the requested days are read; days without data are skipped. With
@@ -63,7 +64,7 @@ def run_extract_user_behavior(spark: SparkSession, root: str, out: str, last_day
     first, last = LG.day_range(last_day, days)
     paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions/range={first}_{last}"}
     behavior = behavior_from_envelopes(envelopes)
-    write_by_day(B.behavior_lines(behavior), paths["behavior"])
+    write_by_day(B.behavior_lines(behavior), paths["behavior"], files=behavior_files)
     imps = B.explode_impressions(behavior, keep=("day",))
     lines = imps.select(F.concat_ws("\t", F.concat_ws("@", "user_id", "item_id"),
                                     F.col("clicked").cast("string"),

@@ -36,7 +36,8 @@ def write_text(lines: DataFrame, path: str, files: int | None = None, mode: str
     out.write.mode(mode).text(path)
 
 
-def write_by_day(lines: DataFrame, path: str, day_col: str = "day", value_col: str = "line") -> None:
+def write_by_day(lines: DataFrame, path: str, day_col: str = "day", value_col: str = "line",
+                 files: int | None = None) -> None:
     """Write lines into one ``day=YYYY-MM-DD`` folder per day.
 
     With dynamic partition overwrite, rerunning a day replaces only that
@@ -44,6 +45,10 @@ def write_by_day(lines: DataFrame, path: str, day_col: str = "day", value_col: s
     it holds; no shuffle, so a heavy day is still written by many tasks.
     """
     out = lines.select(F.col(value_col).alias("value"), F.col(day_col).alias("day"))
+    if files:
+        # Round-robin into ``files`` tasks: at most ``files`` files per day,
+        # and a heavy day is still spread over all of them.
+        out = out.repartition(files)
     (out.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").text(path))

@@ -108,3 +108,14 @@ def test_weak_label_outputs(spark, sf001, tmp_path):
     assert _lines(spark, paths["negative"]).count() == C.weak_negatives(spark, sf001).count()
     assert _lines(spark, paths["release_candidates"]).count() == \
         C.clean_release_candidates(spark, sf001).count()
+
+
+def test_tagged_impressions_and_day_file_count(spark, sf001, tmp_path):
+    paths = X.run_tagged_impressions(spark, sf001, str(tmp_path / "ti"))
+    assert _lines(spark, paths["tagged_impressions"]).count() == P.attach_item_tags(spark, sf001).count()
+    from feedsmith.sinks.text import write_by_day
+    out = str(tmp_path / "days")
+    write_by_day(P.write_delimited(spark, sf001), out, files=3)
+    for day in os.listdir(out):
+        if day.startswith("day="):
+            assert len([f for f in os.listdir(os.path.join(out, day)) if f.startswith("part-")]) <= 3
