@@ -115,12 +115,18 @@ def vectorize(docs: DataFrame, weighted: DataFrame, vocabulary: DataFrame,
     (a term present in every document would otherwise make one hot key).
     """
     vocab = F.broadcast(vocabulary) if broadcast_vocabulary else vocabulary
+    feature = "struct<idx:int,weight:double>"
     pairs = weighted.join(vocab, "term", "inner").select(
-        "doc_id", F.struct(F.col("idx").cast("int").alias("idx"), F.col("weight")).alias("f"))
-    vectors = pairs.groupBy("doc_id").agg(F.sort_array(F.collect_list("f")).alias("features"))
-    empty = F.array().cast("array<struct<idx:int,weight:double>>")
-    return (docs.select("doc_id", "label").join(vectors, "doc_id", "left")
-            .select("doc_id", "label", F.coalesce("features", empty).alias("features")))
+        "doc_id", F.lit(None).cast("struct<label:int>").alias("doc"),
+        F.struct(F.col("idx").cast("int").alias("idx"), F.col("weight")).alias("f"))
+    # Documents and their features meet in one grouping (no join): each
+    # document contributes its label once, each feature its (idx, weight).
+    rows = docs.select("doc_id", F.struct(F.col("label").cast("int").alias("label")).alias("doc"),
+                       F.lit(None).cast(feature).alias("f"))
+    grouped = rows.unionByName(pairs).groupBy("doc_id").agg(
+        F.max("doc").alias("doc"), F.sort_array(F.collect_list("f")).alias("features"))
+    return grouped.where(F.col("doc").isNotNull()).select("doc_id", F.col("doc.label").alias("label"),
+                                                          "features")
 
 
 def top_terms(docs: DataFrame, n: int = 1500) -> DataFrame:
