@@ -73,8 +73,9 @@ def clicks_by_page_source(imps: DataFrame, excluded_devices: DataFrame,
                           device_col: str = "line") -> DataFrame:
     """``page_source, clicks``: click impressions per page source, leaving out listed devices.
 
-    The device list is a dimension; the anti-join lets adaptive execution
-    broadcast it once its size is measured.
+    The device list is a small dimension: the planner broadcasts it from its
+    file size, so the click rows are never shuffled for the anti-join; the
+    count per page source is combined map-side before its shuffle.
     """
     devices = excluded_devices.select(F.col(device_col).alias("user_id")).distinct()
     clicks = imps.where(F.col("clicked") == 1).select("user_id", "page_source")
