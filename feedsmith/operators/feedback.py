@@ -54,9 +54,13 @@ def negative_feedback(smoothed: DataFrame, tags: DataFrame, below: float = 1.0,
 
 
 def user_graylist(scores: DataFrame) -> DataFrame:
-    """``user_id, tags``: each user's distinct (tag, score) pairs sorted by tag then score."""
+    """``user_id, tags``: each user's (tag, score) pairs sorted by tag then score.
+
+    Scores hold one row per (user, tag), so every pair appears once without
+    set semantics; the list per user is bounded by the tag vocabulary.
+    """
     return scores.groupBy("user_id").agg(
-        F.sort_array(F.collect_set(F.struct("tag", "score"))).alias("tags"))
+        F.sort_array(F.collect_list(F.struct("tag", "score"))).alias("tags"))
 
 
 def graylist_text(lists: DataFrame) -> DataFrame:
