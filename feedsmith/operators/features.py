@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.sizing import broadcast_if, within
 from ..session import cut_lineage
 
 
@@ -34,13 +35,19 @@ def document_frequency(docs: DataFrame, n_docs: int | None = None) -> DataFrame:
             .withColumn("n_docs", F.lit(n).cast("long")))
 
 
-def weights(tf: DataFrame, frequencies: DataFrame) -> DataFrame:
+def weights(tf: DataFrame, frequencies: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """``doc_id, term, tf, weight`` with ``weight = tf * ln(n_docs / df)``.
 
     ``frequencies`` holds ``term, df, n_docs``. Terms without a frequency
-    drop out.
+    drop out. The frequency table has one row per distinct term; when its
+    row count is within the broadcast limit (checked unless ``broadcast`` is
+    given) it is broadcast, so the (doc, term) rows, the largest
+    intermediate, are not reshuffled by term and a term present in most
+    documents never becomes one hot partition. Beyond the limit the join is
+    a shuffle join split by adaptive execution.
     """
-    joined = tf.join(frequencies, "term", "inner")
+    small = within(frequencies) if broadcast is None else broadcast
+    joined = tf.join(broadcast_if(frequencies, small), "term", "inner")
     weight = F.col("tf") * F.log(F.col("n_docs") / F.col("df"))
     return joined.select("doc_id", "term", "tf", weight.alias("weight"))
 

@@ -56,3 +56,15 @@ def test_heldout_rows_cover_split(spark, sf001):
     split = P.train_test_split(spark, sf001)
     assert out.count() == split.count()
     assert out.where("split = 'test' and label <> -1").count() == 0
+
+
+def test_weights_same_with_or_without_broadcast(spark, odd):
+    from conftest import normalise
+
+    from feedsmith.operators import features as FT
+    from feedsmith.sources.tables import table
+    docs = table(spark, odd, "token_docs")
+    tf, freq = FT.doc_terms(docs), FT.document_frequency(docs)
+    a = normalise(FT.weights(tf, freq, broadcast=True).collect())
+    b = normalise(FT.weights(tf, freq, broadcast=False).collect())
+    assert a == b
