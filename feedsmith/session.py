@@ -22,7 +22,10 @@ def build_session(master: str = "local[*]", app_name: str = "feedsmith",
     """Create (or reuse) a session with the recommended settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               # Remove a reliable checkpoint once its DataFrame is gone, so
+               # repeated jobs in one session do not pile up checkpoint files.
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
