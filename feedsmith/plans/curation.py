@@ -218,9 +218,11 @@ def negative_examples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_corpus_from_store(spark: SparkSession, root: str) -> DataFrame:
-    """Positive and negative token documents from the store and the corpus."""
-    pos = positive_examples(spark, root).select("label", "tokens")
-    return pos.unionByName(negative_examples(spark, root))
+    """Positive and negative token documents from the store and the corpus (one shared segmenter)."""
+    segment = segmenter_for(spark, root)
+    pos = X.positive_examples(curate_institution_news(spark, root), _articles(spark, root), segment)
+    neg = X.negative_examples(_corpus(spark, root), segment, NEGATIVE_CAP)
+    return pos.select("label", "tokens").unionByName(neg)
 
 
 # --------------------------------------------------------------- full jobs

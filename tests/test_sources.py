@@ -186,3 +186,10 @@ def test_header_term_counts_match_brute_force(spark, sf001):
         counts.update(w for w in row["keywords"].split(" ") if w)
     got = {r["term"]: r["n"] for r in C.header_term_counts(spark, sf001).collect()}
     assert got == dict(counts)
+
+
+def test_labelled_corpus_is_positives_plus_negatives(spark, sf001):
+    both = C.labelled_corpus_from_store(spark, sf001).collect()
+    pos = C.positive_examples(spark, sf001).select("label", "tokens").collect()
+    neg = C.negative_examples(spark, sf001).collect()
+    assert normalise(both) == normalise(pos + neg)
