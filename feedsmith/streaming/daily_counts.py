@@ -17,6 +17,7 @@ Two drivers fill the slice table:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +58,8 @@ def finished_days(spark: SparkSession, path: str) -> list:
     """Days already present in the slice table (empty when it does not exist)."""
     try:
         existing = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
     return sorted(r["day"] for r in existing.select("day").distinct().collect())
