@@ -68,3 +68,50 @@ def test_weights_same_with_or_without_broadcast(spark, odd):
     a = normalise(FT.weights(tf, freq, broadcast=True).collect())
     b = normalise(FT.weights(tf, freq, broadcast=False).collect())
     assert a == b
+
+
+def test_training_files_match_composed_sql(spark, sf001):
+    from conftest import assert_same_rows
+    sql = f"""WITH v AS ({Q.VECTORIZE_SQL}), s AS ({Q.TRAIN_TEST_SPLIT_SQL})
+              SELECT v.doc_id, s.split, v.label, v.features FROM v JOIN s USING (doc_id)"""
+    assert_same_rows(P.training_files_from_tokens(spark, sf001), sf001, sql)
+
+
+def test_heldout_vectors_match_brute_force(spark, sf001):
+    import hashlib
+    import math
+    from collections import Counter
+
+    from conftest import duck_rows
+    docs = [(d, lab, [t for t in toks if t != ""]) for d, lab, toks in duck_rows(
+        sf001, "SELECT doc_id, label, tokens FROM token_docs WHERE label IN (1, -1)")]
+
+    def test_split(doc_id):
+        return int(hashlib.md5(f"1:{doc_id}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.2
+
+    train = [d for d in docs if not test_split(d[0])]
+    test = [d for d in docs if test_split(d[0])]
+
+    def frequencies(rows):
+        return Counter(t for _, _, toks in rows for t in set(toks))
+
+    train_df, n_train = frequencies(train), len(train)
+    vocab_terms = set()
+    for _, _, toks in train:
+        weights = {t: c * math.log(n_train / train_df[t]) for t, c in Counter(toks).items()}
+        top = sorted(weights, key=lambda t: (-weights[t], t))[:15]
+        vocab_terms |= {t for t in top if len(t) >= 2}
+    index = {t: i + 1 for i, t in enumerate(sorted(vocab_terms))}
+    test_df = frequencies(test)
+    want = {}
+    for doc_id, label, toks in train:
+        feats = sorted((index[t], c * math.log(n_train / train_df[t])) for t, c in Counter(toks).items()
+                       if t in index)
+        want[doc_id] = ("train", label, [(i, round(w, 9)) for i, w in feats])
+    for doc_id, _, toks in test:
+        feats = sorted((index[t], c * math.log(n_train / test_df[t])) for t, c in Counter(toks).items()
+                       if t in index)
+        want[doc_id] = ("test", -1, [(i, round(w, 9)) for i, w in feats])
+    got = {r.doc_id: (r.split, r.label, [(f.idx, round(f.weight, 9)) for f in r.features])
+           for r in P.heldout_tfidf_libsvm(spark, sf001).collect()}
+    assert got == want
