@@ -70,3 +70,33 @@ def test_user_graylist_sorted_and_complete(spark, sf001):
     for r in lists:
         keys = [(t["tag"], t["score"]) for t in r["tags"]]
         assert keys == sorted(keys)
+
+
+def _reference_scores(root):
+    from conftest import duck_rows
+    return duck_rows(root, Q.GRAYLIST_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_user_graylist_matches_reference_rows(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    want = {}
+    for user_id, tag, _, _, score in _reference_scores(root):
+        want.setdefault(user_id, []).append((tag, round(score, 9)))
+    want = {u: sorted(v) for u, v in want.items()}
+    got = {r.user_id: [(t.tag, round(t.score, 9)) for t in r.tags]
+           for r in P.user_graylist(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profiles_match_reference_rows(spark, request, folder):
+    import math
+    root = request.getfixturevalue(folder)
+    want = {}
+    for user_id, tag, _, _, score in _reference_scores(root):
+        want.setdefault(user_id, []).append((tag, math.trunc(score * 100000) / 100000))
+    want = {u: {"v1.0.0": sorted(v)} for u, v in want.items()}
+    got = {r.user_id: {k: [(t.tag, t.score) for t in v] for k, v in r.negative.items()}
+           for r in P.publish_profiles(spark, root).collect()}
+    assert got == want
