@@ -100,3 +100,21 @@ def test_profiles_match_reference_rows(spark, request, folder):
     got = {r.user_id: {k: [(t.tag, t.score) for t in v] for k, v in r.negative.items()}
            for r in P.publish_profiles(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_user_tag_report_exact(spark, request, folder):
+    from conftest import duck_rows
+    root = request.getfixturevalue(folder)
+    tag_ctr = {t: ctr for t, _, _, ctr in duck_rows(root, Q.TAG_STATS_SQL)}
+    per_user = {}
+    for user_id, tag, _, pv, ctr in duck_rows(root, Q.USER_TAG_STATS_SQL):
+        per_user.setdefault(user_id, []).append((tag, pv, ctr))
+    want = {}
+    for user_id, rows in per_user.items():
+        rows.sort()
+        first_tag, pv, ctr = rows[0]
+        want[user_id] = (first_tag, pv, round(ctr, 9), [(t, round(tag_ctr[t], 9)) for t, _, _ in rows])
+    got = {r.user_id: (r.first_tag, r.pv, round(r.ctr, 9), [(t.tag, round(t.tag_ctr, 9)) for t in r.tags])
+           for r in P.user_tag_click_report(spark, root).collect()}
+    assert got == want
