@@ -193,3 +193,47 @@ def test_labelled_corpus_is_positives_plus_negatives(spark, sf001):
     pos = C.positive_examples(spark, sf001).select("label", "tokens").collect()
     neg = C.negative_examples(spark, sf001).collect()
     assert normalise(both) == normalise(pos + neg)
+
+
+def test_graylist_from_logs_matches_brute_force(spark, sf001):
+    import math
+    from collections import defaultdict
+
+    cls = _protobuf_class()
+    bodies = duckdb.sql(f"SELECT body FROM '{sf001}/log_envelopes.parquet'").fetchall()
+    imps = []
+    for (body,) in bodies:
+        for user, code, items, _, os_ in _reference_decode(body, cls):
+            if code in (3, 4) and user and os_ == 1 and items:
+                imps += [(user, i, 1 if code == 3 else 0) for i in items if i]
+    tags_of = {}
+    for item_id, label_map in duckdb.sql(f"SELECT item_id, label_map FROM '{sf001}/articles.parquet'").fetchall():
+        tags = set()
+        for version in ("v1.1_text", "v1.1_video"):
+            for entry in (label_map or {}).get(version) or []:
+                if entry is not None and entry["tag"]:
+                    tags.add(entry["tag"])
+        tags_of[item_id] = tags
+    user_tag = defaultdict(lambda: [0, 0])
+    for user, item, clicked in imps:
+        for tag in tags_of.get(item, ()):
+            user_tag[(user, tag)][0] += clicked
+            user_tag[(user, tag)][1] += 1
+    tag_tot = defaultdict(lambda: [0, 0, 0])
+    for (user, tag), (c, p) in user_tag.items():
+        tag_tot[tag][0] += c
+        tag_tot[tag][1] += p
+        tag_tot[tag][2] += 1
+    texts = defaultdict(list)
+    for (user, tag), (c, p) in user_tag.items():
+        clicks, pv, users = tag_tot[tag]
+        if not (pv / users > 1 and pv > 10) or clicks == 0:
+            continue
+        alpha, beta = clicks / users / 30.0, pv / users / 30.0
+        score = ((alpha + c) / (beta + p)) / (clicks / pv)
+        if score < 1:
+            s = ("%.5f" % (math.trunc(score * 100000) / 100000)).rstrip("0").rstrip(".")
+            texts[user].append((tag, f"{tag}:{s}@clk:{c},pv:{p}.0"))
+    want = {u: "#".join(t for _, t in sorted(v)) for u, v in texts.items()}
+    got = {r.user_id: r.payload for r in LG.graylist_from_logs(spark, sf001).collect()}
+    assert got == want
