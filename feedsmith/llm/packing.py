@@ -107,13 +107,15 @@ def packing_plan(histogram: np.ndarray, window: int = WINDOW) -> pd.DataFrame:
     if left[window]:
         place([window], int(left[window]))
     shapes = combinations_of(window)
-    shapes = shapes[np.where(shapes > 0, left[shapes] > 0, True).all(axis=1)]
-    repeats = fitted_repeats(shapes, left)
-    for k in np.argsort(-repeats, kind="stable"):
-        lengths = [int(x) for x in shapes[k] if x]
-        times = min(round(repeats[k]), *(int(left[x]) // lengths.count(x) for x in lengths))
-        if times:
-            place(lengths, times)
+    # Pairs first: a long piece has no other partner than the one that completes it.
+    for shapes in (shapes[shapes[:, 0] == 0], shapes[shapes[:, 0] > 0]):
+        shapes = shapes[np.where(shapes > 0, left[shapes] > 0, True).all(axis=1)]
+        repeats = fitted_repeats(shapes, left)
+        for k in np.argsort(-repeats, kind="stable"):
+            lengths = [int(x) for x in shapes[k] if x]
+            times = min(round(repeats[k]), *(int(left[x]) // lengths.count(x) for x in lengths))
+            if times:
+                place(lengths, times)
     while left.any():
         room, lengths, free = window, [], left.copy()
         while (fits := np.flatnonzero(free[:room + 1])).size:

@@ -26,8 +26,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 RAW = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
 NOT_SHOWN = frozenset("head script style title template noscript iframe noembed noframes datalist audio video canvas object".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
-BLOCKS = SPACED | frozenset("""address article aside body caption center dd details dialog div dt fieldset figcaption footer form
-    header hgroup hr html legend li main menu nav option optgroup search section summary tr""".split())
+BLOCKS = SPACED | frozenset("""menu address article aside body caption center dd details dialog div dt fieldset figcaption footer form
+    header hgroup hr html legend li main nav option optgroup search section summary tr""".split())
 # What a start tag closes first, and the elements that this doesn't reach out of.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -182,6 +182,8 @@ def visible_text(html: str | None) -> str:
         if tag == "br":
             box.breaks, box.space = box.breaks + 1, False
             continue
+        if not entering and tag in ("ul", "ol", "menu"):
+            box.indent -= 3 if lists.pop() is not None else 2
         if tag in BLOCKS:
             box.separate(2 if tag in SPACED and not lists and not tables else 1)
         if entering:
@@ -205,8 +207,6 @@ def visible_text(html: str | None) -> str:
                 tables[-1].append([])
             elif tag in ("td", "th") and tables:
                 boxes.append(Box())
-        elif tag in ("ul", "ol", "menu"):
-            box.indent -= 3 if lists.pop() is not None else 2
         elif tag == "li":
             box.marker = ""
         elif tag == "pre":
