@@ -77,7 +77,7 @@ def split_fields(value: ColumnOrName, sep: str = FIELD_SEP) -> Column:
     A line ``a<sep>b<sep><sep>`` therefore has two fields, as a JVM ``split``
     without a limit would report.
     """
-    stripped = F.regexp_replace(col(value), _regex_escape(sep) + "+$", "")
+    stripped = F.regexp_replace(col(value), _regex_escape(sep) + r"+\z", "")
     return F.split(stripped, _regex_escape(sep), -1)
 
 

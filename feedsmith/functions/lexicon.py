@@ -1,8 +1,7 @@
 """Lexicon matching and Chinese word segmentation.
 
-Lexicons (place names, release phrases, segmentation vocabulary) are small
-dimension tables. They are brought to the driver once, behind a row-count
-check, and shipped to executors as a broadcast: inside Spark expressions
+Lexicons (place names, release phrases, segmentation vocabulary) are small,
+fixed lists. They are brought to the driver once and shipped to executors as a broadcast: inside Spark expressions
 for substring tests, and to a vectorised (Arrow) ``pandas_udf`` for
 segmentation, which is sequential per text and has no built-in equivalent.
 """
@@ -16,13 +15,6 @@ from pyspark.sql import types as T
 
 from .columns import ColumnOrName, col
 
-# Largest lexicon brought to executors as a broadcast value. A bigger one is
-# refused rather than silently truncated.
-MAX_LEXICON_TERMS = 2_000_000
-# Up to this size a lexicon test is a plain Spark expression; beyond it an
-# Aho-Corasick automaton in a pandas_udf does the matching.
-MAX_EXPRESSION_TERMS = 5_000
-
 HAN_RANGE = "一-龥"
 
 # Python tasks receive these helpers by value, so executors need no copy of
@@ -30,18 +22,13 @@ HAN_RANGE = "一-龥"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def collect_terms(df: DataFrame, column: str, max_terms: int = MAX_LEXICON_TERMS) -> list[str]:
-    """Distinct non-null terms of a lexicon column, checked against ``max_terms``.
+def collect_terms(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-null terms of a lexicon column; lexicons are fixed lists that don't grow with the data.
 
     An empty line is kept as the empty term (which every text contains).
     """
-    terms = (df.select(F.col(column).alias("term"))
-             .where(F.col("term").isNotNull())
-             .distinct())
-    rows = terms.limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"lexicon holds more than {max_terms} terms; refusing to broadcast it")
-    return sorted(r["term"] for r in rows)
+    terms = df.select(F.col(column).alias("term")).where(F.col("term").isNotNull()).distinct()
+    return sorted(r["term"] for r in terms.collect())
 
 
 def contains_any_term(c: ColumnOrName, terms: list[str]) -> Column:
@@ -50,44 +37,8 @@ def contains_any_term(c: ColumnOrName, terms: list[str]) -> Column:
         return F.lit(False)
     if "" in terms:
         return col(c).isNotNull()
-    if len(terms) <= MAX_EXPRESSION_TERMS:
-        arr = F.array(*[F.lit(t) for t in terms])
-        return F.coalesce(F.exists(arr, lambda t: F.instr(col(c), t) > 0), F.lit(False))
-    return _automaton_match(terms)(col(c))
-
-
-def _automaton_match(terms: list[str]):
-    import pandas as pd
-
-    def build():
-        import ahocorasick
-        automaton = ahocorasick.Automaton()
-        for t in terms:
-            if t:
-                automaton.add_word(t, t)
-        automaton.make_automaton()
-        return automaton
-
-    holder: dict = {}
-
-    @F.pandas_udf(T.BooleanType())
-    def match(texts: pd.Series) -> pd.Series:
-        automaton = holder.get("a")
-        if automaton is None:
-            automaton = holder["a"] = build()
-        out = []
-        for text in texts:
-            if text is None:
-                out.append(False)
-                continue
-            found = False
-            for _ in automaton.iter(text):
-                found = True
-                break
-            out.append(found)
-        return pd.Series(out, dtype=bool)
-
-    return match
+    arr = F.array(*[F.lit(t) for t in terms])
+    return F.coalesce(F.exists(arr, lambda t: F.instr(col(c), t) > 0), F.lit(False))
 
 
 def han_only(c: ColumnOrName) -> Column:

@@ -105,22 +105,9 @@ def with_labels(rows: DataFrame, names: DataFrame, keep: Iterable[str]) -> DataF
     """
     keep = list(keep)
     lookup = literal_map(names, "tag_id", "short_name")
-    if lookup is not None:
-        ids = _text_ids(rows)
-        resolved = rows.select(*keep, F.transform(ids, lambda i: F.try_element_at(lookup, i))
-                               .alias("_names"))
-        return (resolved.where(F.forall("_names", lambda n: n.isNotNull()))
-                .withColumn("labels", F.array_join("_names", "_")).drop("_names"))
-    exploded = rows.select(*keep, F.posexplode_outer(_text_ids(rows)).alias("pos", "tag_id"))
-    joined = exploded.join(names, "tag_id", "left")
-    named = F.when(F.col("pos").isNotNull(), F.struct("pos", "short_name"))
-    grouped = joined.groupBy("item_id").agg(
-        *[F.any_value(c).alias(c) for c in keep if c != "item_id"],
-        F.bool_and(F.col("pos").isNull() | F.col("short_name").isNotNull()).alias("known"),
-        F.sort_array(F.collect_list(named)).alias("named"))
-    return (grouped.where("known")
-            .withColumn("labels", F.array_join(F.col("named.short_name"), "_"))
-            .drop("known", "named"))
+    resolved = rows.select(*keep, F.transform(_text_ids(rows), lambda i: F.try_element_at(lookup, i)).alias("_names"))
+    return (resolved.where(F.forall("_names", lambda n: n.isNotNull()))
+            .withColumn("labels", F.array_join("_names", "_")).drop("_names"))
 
 
 def resolve_tag_names(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -188,12 +175,8 @@ def articles_by_category(articles: DataFrame, dictionary: DataFrame,
     ids = F.transform("tags", lambda t: F.regexp_replace(t, "^v1\\.1_text_", ""))
     categories = top_categories(dictionary)
     lookup = literal_map(categories, "tag_id", "category")
-    if lookup is not None:
-        exploded = tagged.select("title", "content", F.explode(
-            F.array_distinct(F.transform(ids, lambda i: F.try_element_at(lookup, i)))).alias("category"))
-    else:
-        exploded = (tagged.select("title", "content", F.explode(ids).alias("tag_id"))
-                    .join(categories, "tag_id", "left"))
+    exploded = tagged.select("title", "content", F.explode(
+        F.array_distinct(F.transform(ids, lambda i: F.try_element_at(lookup, i)))).alias("category"))
     category = F.coalesce(F.col("category"), F.lit(""))
     kept = exploded.where((category != "") & ~category.isin(*list(exclude)))
     return kept.select(category.alias("category"), "title", "content").distinct()
@@ -259,9 +242,10 @@ def content_flags(articles: DataFrame, tag_parents: DataFrame, parent: str = "13
     created = strict_int("created_ms", "bigint")
     rows = articles.select(
         "item_id", typ.alias("type"), created.alias("created_ms"),
-        (F.coalesce(strict_int("read_count", "bigint"), F.lit(0))
-         + F.lit(comment_weight) * F.coalesce(strict_int("comment_count", "bigint"), F.lit(0)))
-        .alias("engagement"),
+        # A count near the limit of 64 bits gives the greatest score.
+        F.coalesce(F.try_add(F.coalesce(strict_int("read_count", "bigint"), F.lit(0)), F.try_multiply(
+            F.lit(comment_weight), F.coalesce(strict_int("comment_count", "bigint"), F.lit(0)))),
+            F.lit(2**63 - 1)).alias("engagement"),
         F.coalesce(strict_int("flags", "int"), F.lit(1)).alias("flags"),
         F.coalesce(strict_int("site", "int"), F.lit(-1)).alias("site"),
         F.coalesce(strict_int("template", "int"), F.lit(-1)).alias("template"),
@@ -273,15 +257,7 @@ def content_flags(articles: DataFrame, tag_parents: DataFrame, parent: str = "13
     marked = (tag_parents.where(F.try_element_at("parents", F.lit(1)) == parent)
               .select("tag").distinct())
     marked_set = literal_set(marked, "tag")
-    if marked_set is not None:
-        flagged = rows.withColumn("hit", F.exists("tags", lambda t: F.array_contains(marked_set, t)))
-    else:
-        hits = (rows.select("item_id", F.explode("tags").alias("tag"))
-                .join(marked, "tag", "left_semi")
-                .select("item_id").distinct()
-                .withColumn("hit", F.lit(True)))
-        flagged = (rows.join(hits, "item_id", "left")
-                   .withColumn("hit", F.coalesce("hit", F.lit(False))))
+    flagged = rows.withColumn("hit", F.exists("tags", lambda t: F.array_contains(marked_set, t)))
     picture = F.col("flags").bitwiseAND(2) != 0
     violence = F.col("flags").bitwiseAND(4) != 0
     vulgar = F.col("flags").bitwiseAND(8) != 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.documents import whole_json
+
 VIDEO_MARKER = "v1.1_video"
 
 
@@ -18,10 +20,11 @@ def _string_member(doc: Column, key: str) -> Column:
 def parse_article_dump(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """``item_id, title, content`` of every line that is a whole JSON object.
 
-    Other lines (cut, comments, empty) are dropped. A key that is absent or
+    Other lines (cut, comments, empty, text behind the object, a key given
+    twice) are dropped. A key that is absent or
     not a string gives null. Parsing is Spark's own (``try_parse_json``).
     """
-    doc = F.try_parse_json(F.col(value_col))
+    doc = whole_json(F.col(value_col))
     parsed = lines.select(doc.alias("doc"))
     return (parsed.where(F.col("doc").isNotNull()
                          & F.schema_of_variant("doc").startswith("OBJECT"))

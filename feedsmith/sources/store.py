@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import strict_int
+from ..functions.documents import whole_json
 
 LABEL_MAP_TYPE = "map<string,array<struct<tag:string,score:double>>>"
 
@@ -41,7 +42,7 @@ def scan_articles(cells: DataFrame, family: str = "a",
         "title", "publisher", "keywords", "content",
         strict_int("status", "int").alias("status"),
         strict_int("read_count", "bigint").alias("read_count"),
-        F.from_json("label_map", LABEL_MAP_TYPE).alias("label_map"),
+        F.when(whole_json(F.col("label_map")).isNotNull(), F.from_json("label_map", LABEL_MAP_TYPE)).alias("label_map"),
     )
 
 

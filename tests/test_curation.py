@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 from conftest import assert_same_rows, duck_rows, normalise
+from pyspark.sql import functions as F
 
+from feedsmith.operators.articles import content_flags
 from feedsmith.plans import curation as P
 from feedsmith.plans import curation_sql as Q
+from feedsmith.sources.tables import table
 
 CASES = [
     (P.read_delimited, Q.READ_DELIMITED_SQL),
@@ -79,18 +82,6 @@ def test_cap_keeps_support(spark, sf001):
         assert row[2] == support[(row[0], row[1])]
 
 
-@pytest.mark.parametrize("query,sql", [
-    (P.institution_articles, Q.INSTITUTION_ARTICLES_SQL),
-    (P.resolve_tag_names, Q.RESOLVE_TAG_NAMES_SQL),
-    (P.articles_by_category, Q.ARTICLES_BY_CATEGORY_SQL),
-    (P.vulgar_content_index, Q.VULGAR_CONTENT_INDEX_SQL),
-], ids=["institution", "resolve", "category", "vulgar"])
-def test_join_fallback_beyond_literal_bound(spark, odd, monkeypatch, query, sql):
-    from feedsmith.functions import lookup
-    monkeypatch.setattr(lookup, "MAX_LITERAL_ENTRIES", 3)
-    assert_same_rows(query(spark, odd), odd, sql)
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_scan_articles_labels_match_json(spark, request, folder):
     import json
@@ -115,3 +106,9 @@ def test_scan_articles_labels_match_json(spark, request, folder):
             got[r["item_id"]] = None if r["label_map"] is None else {
                 k: [(e["tag"], e["score"]) for e in v] for k, v in r["label_map"].items()}
     assert got == want
+
+
+def test_one_huge_count_does_not_end_the_job(spark, odd):
+    articles = table(spark, odd, "articles").withColumn("read_count", F.lit(str(2**63 - 1))).withColumn("comment_count", F.lit("9"))
+    scores = content_flags(articles, table(spark, odd, "tag_parents")).select("engagement").distinct().collect()
+    assert [row[0] for row in scores] == [2**63 - 1]

@@ -9,10 +9,13 @@ import duckdb
 import pytest
 from conftest import normalise
 
+from feedsmith.functions.columns import split_fields
 from feedsmith.functions.lexicon import segmenter
 from feedsmith.plans import curation as C
 from feedsmith.plans import logs as LG
+from feedsmith.sources.dump import parse_article_dump
 from feedsmith.sources.logs import decode_body
+from feedsmith.sources.store import scan_articles
 
 
 def _protobuf_class():
@@ -237,3 +240,20 @@ def test_graylist_from_logs_matches_brute_force(spark, sf001):
     want = {u: "#".join(t for _, t in sorted(v)) for u, v in texts.items()}
     got = {r.user_id: r.payload for r in LG.graylist_from_logs(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("end", ["\n", "\r", "\u2028", ""])
+def test_trailing_separators_before_a_line_break_count(spark, end):
+    rows = spark.createDataFrame([("a\u0001b\u0001\u0001" + end,)], "value string")
+    assert len(rows.select(split_fields("value")).first()[0]) == (4 if end else 2)
+
+
+def test_json_followed_by_text_is_not_json(spark):
+    values = ['{"id":"1"}', ' {"id":"1"} \n', '{"id":"1"} trailing', '{"id":"1"}{"id":"2"}', '{"id":"1"},{"id":"2"}',
+              '{"id":"1","id":"2"}', '{"id":"1"', "", None]
+    rows = spark.createDataFrame([(value,) for value in values], "value string")
+    assert [row["item_id"] for row in parse_article_dump(rows).collect()] == ["1", "1"]
+    cells = spark.createDataFrame([("good", '{"v":[{"tag":"t","score":1.0}]}'), ("bad", '{"v":[]} text')], "row_key string, value string")
+    cells = cells.selectExpr("row_key", "'a' AS family", "'mmLabel' AS qualifier", "value", "1L AS ts")
+    found = {row["item_id"]: row["label_map"] for row in scan_articles(cells).collect()}
+    assert found["bad"] is None and found["good"]["v"][0]["tag"] == "t"
