@@ -1,8 +1,9 @@
 """Near-duplicate vectors by learned binary codes (iterative quantisation).
 
 A rotation learned on a sample turns centred vectors into 64 balanced bits.
-The code is cut into 8 bytes, and tables index every choice of a few of them,
+Tables index short stretches of the code, and of codes by further rotations,
 so that similar vectors, whose codes differ in few bits, meet in some table.
+There are as many tables as it takes for pairs at the threshold to meet.
 What meets is compared by Hamming distance, then by the vectors themselves.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,31 @@ from .shared import components, stored
 
 BITS = 64
 SAMPLE = 10_000
+# Vectors that share a key by chance: comparing so many costs about as much as one more table.
+BUCKET = 200
+
+
+class Index(NamedTuple):
+    """How vectors are coded: the first ``BITS`` columns of ``projection`` give the code, all of them the keys."""
+
+    mean: np.ndarray
+    projection: np.ndarray
+    key_bits: int
+    tables: int
+    most_bits: int
+
+    def bits(self, unit: np.ndarray) -> np.ndarray:
+        return (unit - self.mean) @ self.projection >= 0
+
+    def keys(self, bits: np.ndarray) -> np.ndarray:
+        """One key for each table, from bits that no other table uses."""
+        each = BITS // self.key_bits
+        places = np.arange(self.tables)
+        starts = places // each * BITS + places % each * self.key_bits
+        keys = places[None, :] + np.zeros((len(bits), 1), np.int64)
+        for place in range(self.key_bits):
+            keys = (keys << 1) | bits[:, starts + place]
+        return keys
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int = 50, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +72,40 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 50, seed: int = 0) -> tupl
     return mean, axes @ rotation
 
 
-def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = SAMPLE, most_bits: int = 24) -> DataFrame:
+def fitted_index(unit: np.ndarray, count: int, similarity: float, recall: float) -> Index:
+    """Index for ``count`` vectors like the sample ``unit``, in which a share ``recall`` of similar pairs meets.
+
+    The share is measured on partners of the sample, turned towards other
+    vectors until their cosine is just ``similarity``. Longer keys, which
+    more vectors need, get more tables.
+    """
+    random = np.random.default_rng(1)
+    own = unit[random.integers(0, len(unit), 4000)]
+    aside = unit[random.integers(0, len(unit), len(own))] - unit[random.integers(0, len(unit), len(own))]
+    aside += random.normal(size=own.shape) * 1e-3
+    aside -= np.einsum("ij,ij->i", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    partners = similarity * own + math.sqrt(max(0.0, 1 - similarity ** 2)) * aside
+
+    key_bits = min(32, max(1, round(math.log2(max(count, 1) / BUCKET))))
+    mean, projection = learn_rotation(unit)
+    index = Index(mean, projection, key_bits, BITS // key_bits, BITS)
+    differ = index.bits(own) ^ index.bits(partners)
+    most_bits = max(24, int(np.quantile(differ.sum(axis=1), 0.999)))
+    met, tables, projections = np.zeros(len(own), bool), 0, [projection]
+    while True:
+        for start in range(0, BITS - key_bits + 1, key_bits):
+            met |= ~differ[:, start:start + key_bits].any(axis=1)
+            tables += 1
+            if met.mean() >= recall:
+                return Index(mean, np.hstack(projections), key_bits, tables, most_bits)
+        # Random rotations: learned ones could settle on the same bits again.
+        projections.append(learn_rotation(unit, 0, len(projections))[1])
+        fresh = index._replace(projection=projections[-1])
+        differ = fresh.bits(own) ^ fresh.bits(partners)
+
+
+def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = SAMPLE, recall: float = 0.98) -> DataFrame:
     """Links and components of vectors with a cosine of ``similarity`` or more.
 
     Takes ``vec_id, embedding`` and returns ``vec_id, n_links`` (other vectors
@@ -55,9 +114,10 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = S
     vectors, those with null or non-finite components, and those of another
     length than most link with nothing. Equal vectors are compared once.
 
-    The rotation is fitted on ``sample`` vectors, every vector is indexed.
-    Links that are reported are exact; pairs whose codes differ in more than
-    ``most_bits`` of 64 bits, or that meet in no table, are missed.
+    The index is fitted on ``sample`` vectors, every vector is indexed. Links
+    that are reported are exact. Of the pairs with a cosine of just
+    ``similarity`` about a share ``recall`` is found, of closer ones more,
+    however many vectors there are.
     """
     ids = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = ids.where(F.size("embedding") > 0).where(
@@ -70,27 +130,19 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = S
     usable = usable.where(F.size("embedding") == usual["n"])
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("weight")))
     known = distinct.select("embedding", F.xxhash64("id").alias("chance")).orderBy("chance").limit(sample)
-    mean, projection = learn_rotation(_unit(known.toPandas()["embedding"]))
-    # Tables of about as many keys as there are vectors.
-    together = min(7, max(2, math.ceil(math.log2(usual["count"]) / 8)))
-    tables = list(combinations(range(8), together))
+    index = fitted_index(_unit(known.toPandas()["embedding"]), usual["count"], similarity, recall)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            bits = (_unit(frame["embedding"]) - mean) @ projection >= 0
-            code = np.packbits(bits, axis=1)
-            keys = np.zeros((len(frame), len(tables)), np.int64)
-            for column, table in enumerate(tables):
-                keys[:, column] = column
-                for place in table:
-                    keys[:, column] = (keys[:, column] << 8) | code[:, place]
-            yield frame.assign(code=code.copy().view(np.int64).ravel(), keys=list(keys))
+            bits = index.bits(_unit(frame["embedding"]))
+            code = np.packbits(bits[:, :BITS], axis=1)
+            yield frame.assign(code=code.view(np.int64).ravel(), keys=list(index.keys(bits)))
 
     coded = stored(distinct.mapInPandas(encode, "embedding array<double>, id long, weight long, code long, keys array<long>"))
 
     def near(frame: pd.DataFrame, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         code = frame["code"].to_numpy().view(np.uint64)
-        return np.bitwise_count(code[i] ^ code[j]) <= most_bits
+        return np.bitwise_count(code[i] ^ code[j]) <= index.most_bits
 
     def alike(frame: pd.DataFrame, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         unit = _unit(frame["embedding"])

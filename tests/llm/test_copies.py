@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedsmith.llm.exact_copies import exact_copies
@@ -14,7 +15,7 @@ from feedsmith.llm.repeated_lines import without_repeated_lines
 from feedsmith.llm.repeated_paragraphs import repeated_paragraphs, tuned_bands
 from feedsmith.llm.shared import components
 from feedsmith.llm.similar_documents import similar_documents
-from feedsmith.llm.similar_vectors import similar_vectors
+from feedsmith.llm.similar_vectors import fitted_index, similar_vectors
 
 SCHEMA = "doc_id long, text string, bucket string, id string, n long"
 
@@ -136,6 +137,33 @@ def test_similar_vectors_match_brute_force(spark):
     assert [found[k]["component_id"] for k in sorted(found)] == smallest
 
 
+def test_pairs_at_the_threshold_are_found_in_large_tables(spark):
+    random_ = np.random.default_rng(8)
+    unit = random_.normal(size=(70_000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    own, aside = unit[:3000], unit[3000:6000]
+    aside = aside - np.einsum("ij,ij->i", aside, own)[:, None] * own
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    unit[3000:6000] = 0.901 * own + np.sqrt(1 - 0.901 ** 2) * aside
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(unit)), "embedding": list(unit)}))
+    links = similar_vectors(vectors).where("n_links > 0 AND vec_id < 3000").count()
+    assert links >= 0.95 * 3000
+
+
+@pytest.mark.parametrize("count", [100, 60_000, 70_000, 20_000_000])
+def test_index_keeps_its_recall_at_any_size(count):
+    random_ = np.random.default_rng(9)
+    unit = random_.normal(size=(6000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    index = fitted_index(unit[:4000], count, 0.9, 0.98)
+    own, aside = unit[4000:5000], unit[5000:]
+    aside = aside - np.einsum("ij,ij->i", aside, own)[:, None] * own
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    first, second = index.bits(own), index.bits(0.9 * own + np.sqrt(0.19) * aside)
+    near = (first[:, :64] ^ second[:, :64]).sum(axis=1) <= index.most_bits
+    assert (near & (index.keys(first) == index.keys(second)).any(axis=1)).mean() >= 0.95
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
