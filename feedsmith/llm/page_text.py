@@ -7,6 +7,8 @@ lines around paragraphs, markers before list items, table cells in columns.
 
 from __future__ import annotations
 
+import math
+import operator
 import re
 from collections.abc import Iterator
 from html import unescape
@@ -18,9 +20,19 @@ from pyspark.sql.types import StringType
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*+>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
-HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.I)
+STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+STYLE_TOKEN = re.compile(r""""[^"\n]*"|'[^'\n]*'|[{};]""")
+MEDIA_FEATURE = re.compile(r"\(([^()]*)\)")
+MEDIA_SIZE = re.compile(r"(min|max)-(?:device-)?(width|height)\s*:\s*([\d.]+)\s*(px|r?em)")
+MEDIA_RANGE = re.compile(r"(?:([\d.]+)(px|r?em)\s*([<>]=?)\s*)?(width|height)(?:\s*([<>]=?)\s*([\d.]+)(px|r?em))?")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
+COMPARE = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
+# The screen that pages are read on: a desktop window.
+SCREEN = {"width": 1280, "height": 800}
+SCREEN_FEATURES = {"orientation:landscape", "hover", "hover:hover", "any-hover:hover", "pointer", "pointer:fine", "any-pointer:fine",
+                   "color", "width", "height", "prefers-color-scheme:light", "prefers-reduced-motion:no-preference", "scripting:enabled"}
+
 # Element names by their part in the layout.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
@@ -45,10 +57,63 @@ class Node:
         self.tag, self.attributes, self.children = tag, attributes, []
 
 
+def _has_feature(feature: str) -> bool:
+    """Whether the screen has a feature that a media query asks for."""
+    pixels = lambda number, unit: float(number) * (1 if unit == "px" else 16) if number.count(".") < 2 and number != "." else math.nan
+    if size := MEDIA_SIZE.fullmatch(feature):
+        wanted = pixels(size[3], size[4])
+        return SCREEN[size[2]] >= wanted if size[1] == "min" else SCREEN[size[2]] <= wanted
+    if (span := MEDIA_RANGE.fullmatch(feature)) and (span[3] or span[5]):
+        own = SCREEN[span[4]]
+        return (not span[3] or COMPARE[span[3]](pixels(span[1], span[2]), own)) and (
+            not span[5] or COMPARE[span[5]](own, pixels(span[6], span[7])))
+    return re.sub(r"\s", "", feature) in SCREEN_FEATURES
+
+
+def on_screen(media: str) -> bool:
+    """Whether a list of media queries holds for an ordinary screen. Unknown features don't."""
+    for query in media.lower().split(","):
+        words = MEDIA_FEATURE.sub(" ", query).split()
+        features = [_has_feature(feature.strip()) for feature in MEDIA_FEATURE.findall(query)]
+        kinds = [word for word in words if word not in ("not", "only", "and", "or")]
+        holds = all(kind in ("all", "screen") for kind in kinds) and (any(features) if "or" in words else all(features))
+        if holds != ("not" in words):
+            return True
+    return False
+
+
+def read_styles(css: str, hides: dict[str, dict[str, bool]]) -> None:
+    """Note in ``hides`` which properties hide each simple selector on a screen; later rules replace earlier ones."""
+    css, at = STYLE_COMMENT.sub(" ", css), 0
+    # For each open block: whether it applies, and the selectors of its rule.
+    blocks: list[tuple[bool, str]] = [(True, "")]
+    for token in STYLE_TOKEN.finditer(css):
+        if token[0] not in "{};":
+            continue
+        head, at = css[at:token.start()].strip(), token.end()
+        applies, selectors = blocks[-1]
+        if token[0] == "{":
+            if head[:6].lower() == "@media":
+                blocks.append((applies and on_screen(head[6:]), selectors))
+            elif head.startswith("@"):
+                blocks.append((applies, selectors))
+            else:
+                # A rule inside another is about descendants, which no simple selector names.
+                blocks.append((applies and not selectors, head))
+            continue
+        name, _, value = head.lower().partition(":")
+        name, value = name.strip(), value.replace("!important", "").strip()
+        if applies and selectors and name in ("display", "visibility"):
+            for selector in selectors.lower().split(","):
+                hides.setdefault(selector.strip(), {})[name] = value in ("none", "hidden")
+        if token[0] == "}" and len(blocks) > 1:
+            blocks.pop()
+
+
 def build_tree(html: str) -> tuple[Node, set[str]]:
     """The page's elements and texts, and the simple selectors its style sheets hide."""
     root = Node("html", {})
-    open_, hidden, at = [root], set(), 0
+    open_, hides, at = [root], {}, 0
     while match := TOKEN.search(html, at):
         if match.start() > at:
             open_[-1].children.append(unescape(html[at:match.start()]))
@@ -68,13 +133,14 @@ def build_tree(html: str) -> tuple[Node, set[str]]:
             inside = html[at:end.start() if end else len(html)]
             at = end.end() if end else len(html)
             if tag == "style":
-                hidden |= {s.strip().lower() for rule in HIDING_RULE.findall(inside) for s in rule.split(",")}
+                if on_screen(node.attributes.get("media") or "all"):
+                    read_styles(inside + "}", hides)
             node.children.append(unescape(inside))
         elif tag not in EMPTY:
             open_.append(node)
     if at < len(html):
         open_[-1].children.append(unescape(html[at:]))
-    return root, hidden
+    return root, {selector for selector, by in hides.items() if any(by.values())}
 
 
 def _close(open_: list[Node], tags: set[str], within: set[str]) -> None:

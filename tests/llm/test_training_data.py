@@ -122,6 +122,21 @@ def test_visible_text(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("css", "seen"), [
+    ("@media print{.nav{display:none}}", True), ("@media print { p {color:red} .nav {display:none} } .x{display:none}", True),
+    ("@media print{p{color:red}} .nav{display:none}", False), ("@media screen{.nav{display:none}}", False),
+    ("@media (max-width: 600px){.nav{display:none}}", True), ("@media only screen and (min-width:40em){.nav{visibility:hidden}}", False),
+    ("@media (width <= 600px){.nav{display:none}}", True), ("@media (400px <= width < 900px), print{.nav{display:none}}", True),
+    ("@media not print{.nav{display:none}}", False), ("@media print, screen{.nav{display:none}}", False),
+    (".nav{display:none} @media (min-width:768px){.nav{display:block}}", True),
+    ("@supports (display:grid){.nav{color:red;display:none !important}}", False),
+    ("/* } */ @media print{ /* { */ .nav{content:'}';display:none}}", True), (".a,.nav{display:none", False),
+])
+def test_only_styles_for_screens_hide(css, seen):
+    assert visible_text(f"<style>{css}</style><p class=nav>menu<p>text") == ("menu\n\ntext" if seen else "text")
+    assert visible_text(f"<style media=print>{css}</style><p class=nav>menu") == "menu"
+
+
 def test_deep_and_broken_pages_end():
     assert visible_text("<div>" * 20_000 + "x") == "x"
     assert visible_text("<a href='" * 3000).count("href") == 3000
