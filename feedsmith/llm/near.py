@@ -10,6 +10,7 @@ blocks, each pair of blocks in a task of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -54,11 +55,15 @@ def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
+@lru_cache
+def _mixers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(7)
+    return random.integers(0, 2**64, count, np.uint64), random.integers(0, 2**64, count, np.uint64) | np.uint64(1)
+
+
 def minhashes(values: np.ndarray, count: int) -> np.ndarray:
     """``count`` 32-bit MinHash values of a non-empty set of 64-bit hashes."""
-    random = np.random.default_rng(7)
-    flip = random.integers(0, 2**64, count, np.uint64)
-    odd = random.integers(0, 2**64, count, np.uint64) | np.uint64(1)
+    flip, odd = _mixers(count)
     low = np.full(count, 2**64 - 1, np.uint64)
     for start in range(0, len(values), 4096):
         low = np.minimum(low, ((values[start:start + 4096, None] ^ flip) * odd).min(axis=0))

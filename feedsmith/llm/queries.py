@@ -46,7 +46,7 @@ def scored(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_paragraph_removals(spark: SparkSession, folder: str) -> DataFrame:
-    """Paragraphs of 40 words or more that repeat an earlier one, with the one to keep."""
+    """Paragraphs of 15 words or more that repeat an earlier one, with the one to keep."""
     return repeated_paragraphs(table(spark, folder, "documents"))
 
 

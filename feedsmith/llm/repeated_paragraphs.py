@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from .near import SIMILARITY, candidates, jaccard_at_least, linked, minhashes, shingles, sizes_allow
 from .shared import components, ordered_names, stored
 
+SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u2019\u201d\u00bb)\]]*$""")
+
 
 def tuned_bands(similarity: float = SIMILARITY, recall: float = 0.99, most: int = 64) -> tuple[int, int]:
     """Bands and rows per band: the most selective split whose recall at ``similarity`` is high enough."""
@@ -22,17 +25,48 @@ def tuned_bands(similarity: float = SIMILARITY, recall: float = 0.99, most: int
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** rows))), rows
 
 
-def repeated_paragraphs(documents: DataFrame, min_words: int = 40, similarity: float = SIMILARITY,
+def paragraphs_of(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
+    """Paragraphs of a text with ``min_words`` words or more: line number, words of that line before it, text.
+
+    A line with so many words is a paragraph. Shorter lines are read on as
+    running text, as where a passage is wrapped, up to an empty or a longer
+    line; it is cut behind the first sentence that makes it long enough. So
+    the same passage gives the same paragraphs however its lines are broken.
+    """
+    waiting: list[str] = []
+    at = (0, 0)
+    for number, line in enumerate(text.split("\n")):
+        words = line.split()
+        if not words or len(words) >= min_words:
+            if len(waiting) >= min_words:
+                yield *at, " ".join(waiting)
+            waiting = []
+            if words:
+                yield number, 0, line
+            continue
+        for place, word in enumerate(words):
+            if not waiting:
+                at = (number, place)
+            waiting.append(word)
+            if len(waiting) >= min_words and SENTENCE_END.search(word):
+                yield *at, " ".join(waiting)
+                waiting = []
+    if len(waiting) >= min_words:
+        yield *at, " ".join(waiting)
+
+
+def repeated_paragraphs(documents: DataFrame, min_words: int = 15, similarity: float = SIMILARITY,
                         recall: float = 0.99) -> DataFrame:
     """Paragraphs that repeat an earlier one, word for word or nearly.
 
     A paragraph is a line of ``documents.text`` with ``min_words`` words or
-    more. Paragraphs are alike when the Jaccard similarity of their five-word
+    more, or as much text from neighbouring shorter lines (see
+    :func:`paragraphs_of`). Paragraphs are alike when the Jaccard similarity of their five-word
     shingles reaches ``similarity``; alike paragraphs form a group through
     each other, and all but the first of a group (smallest ``doc_id``, then
     place in the text) are to be removed. Returns one row for each of those:
-    ``doc_id, paragraph`` (line number from 0), ``words, keep_doc_id,
-    keep_paragraph, group_size``. Null and empty texts have no paragraphs,
+    ``doc_id, paragraph`` (number of its first line, from 0), ``words,
+    keep_doc_id, keep_paragraph, group_size, words_before`` (in its first line). Null and empty texts have no paragraphs,
     rows without ``doc_id`` are left out, other columns are ignored.
     """
     bands, rows = tuned_bands(similarity, recall)
@@ -42,27 +76,29 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 40, similarity: f
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         for frame in batches:
-            found = []
+            found, lows = [], [np.empty((0, bands * rows), np.uint32)]
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                for number, line in enumerate(text.split("\n")):
-                    words = len(line.split())
-                    if words < min_words:
-                        continue
-                    values = shingles(line)
-                    keys = salt.copy()
-                    for column in minhashes(values, bands * rows).reshape(bands, rows).T.astype(np.uint64):
-                        keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
-                        keys ^= keys >> np.uint64(31)
-                    found.append((doc_id, number, words, hashlib.md5(values.tobytes()).digest(), keys.view(np.int64)))
-            yield pd.DataFrame(found, columns=["doc_id", "paragraph", "words", "digest", "keys"])
+                for number, before, paragraph in paragraphs_of(text, min_words):
+                    values = shingles(paragraph)
+                    lows.append(minhashes(values, bands * rows)[None])
+                    found.append((doc_id, number, before, len(paragraph.split()), hashlib.md5(values.tobytes()).digest()))
+            low = np.concatenate(lows).reshape(-1, bands, rows)
+            keys = np.tile(salt, (len(low), 1))
+            for row in range(rows):
+                keys = (keys ^ low[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
+                keys ^= keys >> np.uint64(31)
+            yield pd.DataFrame(found, columns=["doc_id", "paragraph", "words_before", "words", "digest"]).assign(
+                keys=list(keys.view(np.int64)))
 
     paragraphs = stored(texts.mapInPandas(
-        sketch, "doc_id long, paragraph int, words int, digest binary, keys array<long>"))
+        sketch, "doc_id long, paragraph int, words_before int, words int, digest binary, keys array<long>"))
     distinct = ordered_names(
         paragraphs.groupBy("digest").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"),
                                          F.first("keys").alias("keys")), ["first"], "id")
     members = distinct.select("id", F.explode("keys").alias("bucket"))
-    met = members.join(members.groupBy("bucket").count().where("count > 1"), "bucket").select("id").distinct()
+    # Most paragraphs meet no other: only the rest is dealt out again.
+    members = stored(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket").select("id", "bucket"))
+    met = members.select("id").distinct()
     wanted = (distinct.join(met, "id").groupBy(F.col("first.doc_id").alias("doc_id"))
               .agg(F.collect_list(F.struct("first.paragraph", "id")).alias("wanted")))
 
@@ -70,8 +106,8 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 40, similarity: f
         for frame in batches:
             found = []
             for text, wanted in zip(frame["text"], frame["wanted"]):
-                lines = text.split("\n")
-                found += [(x["id"], shingles(lines[x["paragraph"]]).tobytes()) for x in wanted if x["paragraph"] < len(lines)]
+                own = {number: paragraph for number, _, paragraph in paragraphs_of(text, min_words)}
+                found += [(x["id"], shingles(own[x["paragraph"]]).tobytes()) for x in wanted if x["paragraph"] in own]
             yield pd.DataFrame(found, columns=["id", "shingles"])
 
     records = texts.join(wanted, "doc_id").select("text", "wanted").mapInPandas(sets, "id long, shingles binary")
@@ -86,4 +122,4 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 40, similarity: f
               .where("group_size > 1"))
     return (placed.join(groups, "component").where("struct(doc_id, paragraph) <> keep")
             .select("doc_id", "paragraph", "words", F.col("keep.doc_id").alias("keep_doc_id"),
-                    F.col("keep.paragraph").alias("keep_paragraph"), "group_size"))
+                    F.col("keep.paragraph").alias("keep_paragraph"), "group_size", "words_before"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import groupby
+from textwrap import wrap
 
 import numpy as np
 import pyarrow as pa
@@ -94,8 +96,14 @@ def test_large_buckets_are_split_without_losing_links(spark):
 
 def test_repeated_paragraphs_match_brute_force(spark):
     texts = made_up_texts()
-    items = [((k, number), line) for k, text in enumerate(texts) for number, line in enumerate((text or "").split("\n"))
-             if len(line.split()) >= 40]
+    items = []
+    for k, text in enumerate(texts):
+        lines = [(number, line.split()) for number, line in enumerate((text or "").split("\n"))]
+        # Long lines stand alone, neighbouring short ones together (the invented words end no sentence).
+        for _, run in groupby(lines, lambda x: x[0] if len(x[1]) >= 15 or not x[1] else -1):
+            run = list(run)
+            if len(joined := [word for _, words in run for word in words]) >= 15:
+                items.append(((k, run[0][0]), " ".join(joined)))
     smallest = groups(len(items), alike([line for _, line in items]))
     wanted = {items[k][0]: items[first][0] for k, first in enumerate(smallest) if first != k}
     found = {(row["doc_id"], row["paragraph"]): (row["keep_doc_id"], row["keep_paragraph"])
@@ -103,6 +111,18 @@ def test_repeated_paragraphs_match_brute_force(spark):
     assert found == wanted and len(wanted) > 20
 
 
+def test_wrapped_passages_are_found(spark):
+    pick = random.Random(11)
+    sentence = lambda n: " ".join(pick.choices([f"w{k}" for k in range(4000)], k=n)) + "."
+    passage = " ".join(sentence(20) for _ in range(3))
+    texts = [sentence(50) + "\n" + "\n".join(wrap(passage, 50)) + "\n" + sentence(50),
+             "\n".join(wrap(f"{sentence(17)} {sentence(18)} {passage} {sentence(30)}", 62)),
+             "\n".join([sentence(9), "", *wrap(passage, 40), "", sentence(8)]), sentence(25)]
+    texts.append(f"{sentence(60)}\n{texts[-1]}")
+    found = [(row["doc_id"], row["words"], row["keep_doc_id"]) for row in repeated_paragraphs(frame(spark, texts)).collect()]
+    assert sorted(found) == [(1, 20, 0)] * 3 + [(2, 20, 0)] * 3 + [(4, 25, 3)]
+
+
 def test_bands_reach_their_recall():
     bands, rows = tuned_bands(0.8, 0.99)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.99
