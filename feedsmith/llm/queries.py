@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
+from .byte_pairs import decoded, encoded
 from .exact_copies import exact_copies
 from .mixing import mixed
 from .packing import packed
@@ -20,8 +21,10 @@ from .repeated_lines import without_repeated_lines
 from .repeated_paragraphs import repeated_paragraphs
 from .similar_documents import similar_documents
 from .similar_vectors import similar_vectors
+from .source_divergence import source_divergences
 from .toxicity import telling_weights, toxicity
 from .url_rules import judged_urls
+from .vector_codes import codebook_digest, compressed, learned_codebooks, with_label_error
 
 TOXIC_FROM = 0.3
 # Verdict, host and beginning of the path.
@@ -34,9 +37,9 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def vocabulary() -> str:
+def vocabulary(kind: str = "tiktoken") -> str:
     """Path of the tokenizer vocabulary, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
 
 
 def scored(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -96,3 +99,26 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, rule and verdict for the URL of every page."""
     return judged_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES) \
         .select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of 8 entry numbers for every vector, as hex digits, and how far it is from the vector."""
+    vectors = table(spark, folder, "embeddings")
+    books = learned_codebooks(vectors)
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return with_label_error(compressed(vectors, books)).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def source_divergence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the 200 terms that tell each apart."""
+    return source_divergences(table(spark, folder, "documents"))
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids and back: ``doc_id, n_tokens`` and digests of the ids and of the decoded text."""
+    ids = encoded(table(spark, folder, "documents").select("doc_id", "text"), vocabulary("json"))
+    return decoded(ids, vocabulary("json")).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
