@@ -25,10 +25,11 @@ ASCII_WORD = re.compile(r" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z
 # Pieces with the white space before them: no token runs from a word into what is behind it.
 UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-CACHED_UNITS = 400_000
-UNITS_AT_ONCE = 1 << 18
+CACHED_UNITS = 100_000
+UNITS_AT_ONCE = 1 << 16
+ROWS_AT_ONCE = 1000
 SHORT = 7  # as a power of two
-CELLS = 1 << 17
+CELLS = 1 << 16
 NONE = 1 << 62
 
 
@@ -205,6 +206,13 @@ def coder(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _smaller(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Parts of the batches, so that a task holds the results of few texts at once."""
+    for batch in batches:
+        for start in range(0, max(len(batch), 1), ROWS_AT_ONCE):
+            yield batch.iloc[start:start + ROWS_AT_ONCE]
+
+
 def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     """``documents`` with ``token_ids``: the ids of ``text``, packed as little-endian unsigned 32-bit numbers.
 
@@ -215,8 +223,8 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(list(coder(vocabulary).encode(batch)), dtype=object)
+        for part in _smaller(texts):
+            yield pd.Series(list(coder(vocabulary).encode(part)), dtype=object)
 
     return documents.withColumn("token_ids", encode(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
@@ -229,7 +237,7 @@ def decoded(tokens: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in rows:
-            yield batch.map(coder(vocabulary).decode)
+        for part in _smaller(rows):
+            yield part.map(coder(vocabulary).decode)
 
     return tokens.withColumn("text", decode(F.coalesce(F.col("token_ids"), F.lit(b""))))

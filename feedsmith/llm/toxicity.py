@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
 WORD = re.compile(r"\w+")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 60_000
 
 
 @lru_cache(CACHED_WORDS)
@@ -121,6 +121,8 @@ def telling_weights(documents: DataFrame, labels: DataFrame, positives: int = 40
         for frame in batches:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"],
                                 "features": [np.sort(text_features(text)) for text in frame["text"]]})
+        # Workers outlive their task and stand beside the memory of later steps.
+        word_features.cache_clear()
 
     described = texts.repartition(48, "doc_id").mapInPandas(describe, "doc_id long, toxic int, features array<int>") \
         .dropDuplicates(["toxic", "features"])
