@@ -50,11 +50,15 @@ def extract_tags(articles: DataFrame, versions: tuple[str, ...] = (TEXT_TAGS, VI
     return articles.select("item_id", tags.alias("tags"))
 
 
+def item_tag_sets(articles: DataFrame, versions: tuple[str, ...] = (TEXT_TAGS, VIDEO_TAGS)) -> DataFrame:
+    """``item_id, tags``: the distinct non-empty tags an article carries (text and video), maybe none."""
+    tags = F.concat(*[tag_fields("label_map", v) for v in versions])
+    return articles.select("item_id", F.array_distinct(F.filter(tags, lambda t: t != "")).alias("tags"))
+
+
 def item_tag_pairs(articles: DataFrame, versions: tuple[str, ...] = (TEXT_TAGS, VIDEO_TAGS)) -> DataFrame:
     """``item_id, tag``: each distinct non-empty tag an article carries (text and video)."""
-    tags = F.array_distinct(F.filter(F.concat(*[tag_fields("label_map", v) for v in versions]),
-                                     lambda t: t != ""))
-    return articles.select("item_id", F.explode(tags).alias("tag"))
+    return item_tag_sets(articles, versions).select("item_id", F.explode("tags").alias("tag"))
 
 
 def attach_item_tags(imps: DataFrame, articles: DataFrame) -> DataFrame:

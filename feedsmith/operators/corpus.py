@@ -4,26 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import wordlists as W
 from ..functions.columns import contains_any, contains_none, non_empty, unit_hash
 
 
+def is_weak_positive(verbs: Iterable[str] = W.ANNOUNCEMENT_VERBS, appearance: Iterable[str] = W.APPEARANCE_VERBS,
+                     excluded: Iterable[str] = W.GOSSIP_CATEGORIES) -> Column:
+    """Whether a line has an announcement title outside gossip categories."""
+    return contains_any("title", verbs) & contains_none("title", appearance) & contains_none("category", excluded)
+
+
+def is_weak_negative(verbs: Iterable[str] = W.ANNOUNCEMENT_VERBS) -> Column:
+    """Whether a line has no announcement verb in its title, and content and extra fields."""
+    return contains_none("title", verbs) & non_empty("content") & non_empty("extra")
+
+
 def weak_positives(corpus: DataFrame, verbs: Iterable[str] = W.ANNOUNCEMENT_VERBS,
                    appearance: Iterable[str] = W.APPEARANCE_VERBS,
                    excluded: Iterable[str] = W.GOSSIP_CATEGORIES) -> DataFrame:
     """``category, title, content`` of announcement titles outside gossip categories."""
-    return (corpus.where(contains_any("title", verbs) & contains_none("title", appearance)
-                         & contains_none("category", excluded))
-            .select("category", "title", "content"))
+    return corpus.where(is_weak_positive(verbs, appearance, excluded)).select("category", "title", "content")
 
 
 def weak_negative_candidates(corpus: DataFrame,
                              verbs: Iterable[str] = W.ANNOUNCEMENT_VERBS) -> DataFrame:
     """Lines without announcement verbs whose content and extra fields are non-empty."""
-    return corpus.where(contains_none("title", verbs) & non_empty("content") & non_empty("extra"))
+    return corpus.where(is_weak_negative(verbs))
 
 
 def weak_negatives(corpus: DataFrame, fraction: float = 0.15, seed: str = "1",

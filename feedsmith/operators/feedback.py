@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import decimal_text, truncate_decimals
+from ..functions.columns import decimal_text, tag_fields, truncate_decimals
 from ..functions.sizing import broadcast_if
 
 
@@ -89,3 +89,53 @@ def profile_rows(scores: DataFrame, version: str = "v1.0.0", places: int = 5) ->
     pair = F.struct(F.col("tag"), truncate_decimals("score", places).alias("score"))
     grouped = scores.groupBy("user_id").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
     return grouped.select("user_id", F.create_map(F.lit(version), F.col("pairs")).alias("negative"))
+
+
+def below_average_pairs(user_tags: DataFrame, min_pv: int = 10) -> DataFrame:
+    """``user_id, tag``: pairs whose user clicks the tag less often than all users together.
+
+    Only tags with more than ``min_pv`` impressions, and more than one for
+    some user, are judged. Rates are compared as fractions, so equal ones never count as lower.
+    """
+    tags = (user_tags.groupBy("tag").agg(F.sum("clicks").alias("tag_clicks"), F.sum("pv").alias("tag_pv"),
+                                         F.count(F.lit(1)).alias("users"))
+            .where((F.col("tag_pv") > min_pv) & (F.col("tag_pv") > F.col("users"))))
+    exact = "decimal(19)"
+    lower = F.col("clicks").cast(exact) * F.col("tag_pv") < F.col("tag_clicks").cast(exact) * F.col("pv")
+    return user_tags.join(tags, "tag").where(lower).select("user_id", "tag")
+
+
+def backtest(later: DataFrame, gray: DataFrame, item_tags: DataFrame) -> DataFrame:
+    """``day, gray, impressions, clicks, ctr``: how gray-listed articles did on later days.
+
+    ``later`` holds impressions with their ``day``, ``gray`` the pairs
+    ``user_id, tag``, ``item_tags`` each article's ``tags``. An impression is
+    gray if its article carries any tag that is gray for its user. Users
+    without gray tags and articles without tags are left out.
+    """
+    totals = later.groupBy("day", "user_id", "item_id").agg(
+        F.sum("clicked").cast("long").alias("clicks"), F.count(F.lit(1)).alias("pv"))
+    lists = gray.groupBy("user_id").agg(F.collect_list("tag").alias("gray_tags"))
+    judged = (totals.join(item_tags.where(F.size("tags") > 0), "item_id").join(lists, "user_id")
+              .withColumn("gray", F.arrays_overlap("tags", "gray_tags")))
+    return (judged.groupBy("day", "gray").agg(F.sum("pv").alias("impressions"), F.sum("clicks").alias("clicks"))
+            .withColumn("ctr", F.col("clicks") / F.col("impressions")))
+
+
+def profile_tags(profiles: DataFrame, version: str = "v1.0.0") -> DataFrame:
+    """``user_id, tags``: the distinct non-empty gray tags of each stored profile, maybe none."""
+    tags = F.filter(tag_fields("negative", version), lambda tag: tag != "")
+    return profiles.select("user_id", F.array_distinct(tags).alias("tags"))
+
+
+def profile_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``user_id, added, removed``: tags that changed between two tables of :func:`profile_tags`.
+
+    A user without a row has no tags; users whose tags stayed are left out.
+    """
+    none = F.array().cast("array<string>")
+    both = (before.withColumnRenamed("tags", "old").join(after.withColumnRenamed("tags", "new"), "user_id", "full")
+            .select("user_id", F.coalesce("old", none).alias("old"), F.coalesce("new", none).alias("new")))
+    return (both.select("user_id", F.sort_array(F.array_except("new", "old")).alias("added"),
+                        F.sort_array(F.array_except("old", "new")).alias("removed"))
+            .where((F.size("added") > 0) | (F.size("removed") > 0)))

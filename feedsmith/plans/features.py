@@ -128,12 +128,14 @@ def sample_fraction(spark: SparkSession, root: str) -> DataFrame:
     return sample(_docs(spark, root), "doc_id").select("doc_id", "label")
 
 
+def zipped_files(words: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``line_no, word, cluster`` from the lines of a word-vector file and of its cluster file."""
+    return FT.zip_by_position(words.select("line_no", F.substring_index("line", "\t", 1).alias("word")),
+                              clusters.select("line_no", F.trim("line").try_cast("int").alias("cluster")))
+
+
 def _zipped(spark, root):
-    words = text_list(spark, root, "vector_words").select(
-        "line_no", F.substring_index("line", "\t", 1).alias("word"))
-    clusters = text_list(spark, root, "cluster_ids").select(
-        "line_no", F.trim("line").try_cast("int").alias("cluster"))
-    return FT.zip_by_position(words, clusters)
+    return zipped_files(text_list(spark, root, "vector_words"), text_list(spark, root, "cluster_ids"))
 
 
 def zip_by_position(spark: SparkSession, root: str) -> DataFrame:

@@ -55,6 +55,18 @@ def read_back(keys: DataFrame, snapshot: DataFrame, at: str | dt.datetime) -> Da
     return joined.select("key", "value", F.col("value").isNotNull().alias("found"))
 
 
+def audit_profiles(users: DataFrame, snapshot: DataFrame, version: str = "v1.0.0") -> DataFrame:
+    """Audit: ``user_id, found, tags`` for each user of ``users``.
+
+    ``tags`` is the list that the user's profile holds under ``version``. A
+    user without a profile, or without that list, is not found; an empty list
+    is one.
+    """
+    lists = snapshot.select("user_id", F.try_element_at("negative", F.lit(version)).alias("tags"))
+    return (users.select("user_id").distinct().join(lists, "user_id", "left")
+            .select("user_id", F.col("tags").isNotNull().alias("found"), "tags"))
+
+
 def push_entries(entries: DataFrame, make_client, ttl_seconds: int = 90 * 24 * 3600) -> None:
     """Send ``key, value`` rows to an external key-value store, one connection per partition.
 

@@ -19,6 +19,7 @@ TABLE_SCHEMAS = {
     "labelled_docs": "doc_id bigint, label string, text string",
     "token_docs": "doc_id bigint, label int, tokens array<string>",
     "label_docs": "labels string, payload string",
+    "profile_snapshots": f"user_id string, snapshot_day date, negative {LABEL_MAP}",
     "tag_dictionary": "name string, tag_id string",
     "tag_parents": "tag string, parents array<string>",
     "text_lists": "list string, line_no bigint, line string",

@@ -40,7 +40,8 @@ def odd() -> str:
 
 
 TABLES = ("feed_events", "log_envelopes", "articles", "article_cells", "article_dump", "corpus_lines",
-          "labelled_docs", "token_docs", "label_docs", "tag_dictionary", "tag_parents", "text_lists")
+          "labelled_docs", "token_docs", "label_docs", "tag_dictionary", "tag_parents", "text_lists",
+          "profile_snapshots")
 
 
 def duck_rows(root: str, sql: str) -> list[tuple]:
