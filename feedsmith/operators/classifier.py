@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 16
-WORKING = ("_text", "_letters", "_pairs", "_single", "_double", "_features", "_raw", "_chances", "_guess")
+# Training time grows with this number, for each partition and step.
+FEATURES = 1 << 13
+WORKING = ("_text", "_letters", "_pairs", "_terms", "_features", "_raw", "_chances", "_guess")
 
 
 def _characters() -> list[Transformer]:
@@ -25,13 +26,12 @@ def _characters() -> list[Transformer]:
         SQLTransformer(statement="SELECT *, concat(coalesce(title, ''), ' ', coalesce(content, '')) AS _text FROM __THIS__"),
         RegexTokenizer(inputCol="_text", outputCol="_letters", pattern="(?s).", gaps=False),
         NGram(n=2, inputCol="_letters", outputCol="_pairs"),
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_letters", outputCol="_single"),
-        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_pairs", outputCol="_double"),
-        VectorAssembler(inputCols=["_single", "_double"], outputCol="_features"),
+        SQLTransformer(statement="SELECT *, concat(_letters, _pairs) AS _terms FROM __THIS__"),
+        HashingTF(numFeatures=FEATURES, binary=True, inputCol="_terms", outputCol="_features"),
     ]
 
 
-def train_classifier(rows: DataFrame, rounds: int = 30, penalty: float = 0.001) -> PipelineModel | None:
+def train_classifier(rows: DataFrame, rounds: int = 15, penalty: float = 0.001) -> PipelineModel | None:
     """Model learned from ``title, content, label`` (1, or anything else for no); None unless both kinds occur."""
     rows = rows.select("title", "content", (F.col("label") == 1).cast("double").alias("label"))
     if rows.agg(F.countDistinct("label")).first()[0] < 2:
