@@ -5,10 +5,9 @@ labels, content, metric``. ``labels`` is the article's text tag ids mapped
 to dictionary names and joined by ``_``; an article with any unknown id is
 dropped.
 
-The tag dictionary and the tag-parent table are small dimensions. Within a
-checked size they become map or set literals, so tag names are resolved
-inside the scan stage with no join and no shuffle of the (wide) article
-rows. Beyond the bound the lookups fall back to joins.
+The tag dictionary and the tag-parent table are fixed lists. They become map
+or set literals, so tag names are resolved inside the scan stage with no join
+and no shuffle of the (wide) article rows.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from ..functions.columns import (contains_all, contains_any, contains_none, ends
                                  non_empty, strict_int, tag_fields, unit_hash)
 from ..functions.lexicon import contains_any_term
 from ..functions.lookup import literal_map, literal_set
+from ..functions.ranking import first_rows
 from .behavior import TEXT_TAGS
 
 TEXT_PREFIX = "v1.1_text_"
@@ -67,14 +67,6 @@ def drop_incomplete(rows: DataFrame, required: Iterable[str], integers: Iterable
     return rows.where(keep)
 
 
-def engagement_score(articles: DataFrame, comment_weight: int = 5) -> DataFrame:
-    """``item_id, engagement = reads + comment_weight * comments`` (unparseable counts are 0)."""
-    return articles.select("item_id", (
-        F.coalesce(strict_int("read_count", "bigint"), F.lit(0))
-        + F.lit(comment_weight) * F.coalesce(strict_int("comment_count", "bigint"), F.lit(0))
-    ).alias("engagement"))
-
-
 def tag_names(dictionary: DataFrame) -> DataFrame:
     """``tag_id, short_name``: greatest name per non-empty id, each cut before its first ``_``."""
     return (dictionary.where(non_empty("tag_id"))
@@ -96,12 +88,8 @@ def _text_ids(rows: DataFrame) -> Column:
 def with_labels(rows: DataFrame, names: DataFrame, keep: Iterable[str]) -> DataFrame:
     """Add ``labels`` (text tag names in order, ``_``-joined) and drop rows with an unknown id.
 
-    ``names`` holds ``tag_id, short_name``. Within the literal bound the
-    names are a map literal and each row is resolved on its own (no join,
-    no shuffle). Otherwise rows are exploded with their positions, joined
-    with the names and regrouped by ``item_id``; the exploded rows of an
-    article sit in one input partition, so partial aggregation folds them
-    back before the shuffle.
+    ``names`` holds ``tag_id, short_name``; as a map literal it resolves each
+    row on its own, with no join and no shuffle.
     """
     keep = list(keep)
     lookup = literal_map(names, "tag_id", "short_name")
@@ -221,10 +209,9 @@ def sample_exact(rows: DataFrame, key: str, n: int = 100_000, seed: str = "10")
     """The ``n`` rows with the smallest ``(hash(seed, key), key)``; all when fewer.
 
     The order depends only on each row's key, so the sample is reproducible
-    and independent of partitioning; ``limit`` after ``orderBy`` runs as a
-    per-partition top-n followed by a merge.
+    and independent of partitioning.
     """
-    return rows.orderBy(unit_hash(seed, F.col(key)), F.col(key)).limit(n)
+    return first_rows(rows, unit_hash(seed, F.col(key)), n, key)
 
 
 def content_flags(articles: DataFrame, tag_parents: DataFrame, parent: str = "138",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import unit_hash
+from ..functions.ranking import first_rows
 
 
 def train_test_split(docs: DataFrame, key: str = "doc_id", test_fraction: float = 0.2,
@@ -25,5 +26,5 @@ def labelled_documents(docs: DataFrame, labels: tuple[int, ...] = (1, -1)) -> Da
 
 
 def take_first(rows: DataFrame, order: str, n: int = 30_967) -> DataFrame:
-    """The first ``n`` rows by ``order`` (a top-n: per-partition limits, then a merge)."""
-    return rows.orderBy(order).limit(n)
+    """The first ``n`` rows by the numeric column ``order``."""
+    return first_rows(rows, F.col(order), n)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import non_empty, split_words
+from ..functions.ranking import first_rows
 
 Segmenter = Callable[[Column], Column]
 
@@ -59,11 +60,15 @@ def positive_examples(curated: DataFrame, articles: DataFrame, segment: Segmente
 def negative_examples(corpus: DataFrame, segment: Segmenter, cap: int | None = 30_967) -> DataFrame:
     """``label, tokens``: segmented title+content of corpus lines, label -1, at most ``cap`` rows.
 
-    Which rows survive the cap is left open, so it is a plain ``limit``.
+    Which lines stay is decided by a hash of their text, before they are
+    segmented; those that stay are spread over all tasks again.
     """
     text = F.concat(F.coalesce("title", F.lit("")), F.coalesce("content", F.lit("")))
-    rows = corpus.select(F.lit(-1).alias("label"), segment(text).alias("tokens"))
-    return rows.limit(cap) if cap is not None else rows
+    lines = corpus.select(text.alias("text"))
+    if cap is not None:
+        kept = first_rows(lines, F.xxhash64("text"), cap)
+        lines = kept if kept is lines else kept.repartition("text")
+    return lines.select(F.lit(-1).alias("label"), segment(F.col("text")).alias("tokens"))
 
 
 def token_lines(docs: DataFrame) -> DataFrame:

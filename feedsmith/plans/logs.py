@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import behavior as B
 from ..operators import feedback as FB
 from ..operators import stats as S
-from ..sinks.text import write_by_day, write_replacing_partition
+from ..sinks.versions import read_parts, replace_parts
 from ..sources import logs as LG
 from ..sources.tables import table
 from .feedback import graylist_scores, run_graylist, tags_bounded
@@ -53,27 +55,30 @@ def graylist_from_logs(spark: SparkSession, root: str) -> DataFrame:
 def run_extract_user_behavior(spark: SparkSession, root: str, out: str, last_day: str = LAST_DAY,
                               days: int = DAYS, impression_files: int = 20,
                               behavior_files: int | None = None) -> dict[str, str]:
-    """Write daily behaviour records (one folder per day) and impressions in a fixed file count.
+    """Write behaviour records and impressions as lines by day, impressions with ``impression_files`` tasks.
 
-    Only the requested days are read; days without data are skipped. With
-    dynamic partition overwrite a rerun replaces only the days it holds;
-    impressions go to the partition ``range=<first>_<last>``, which only a
-    rerun of the same range replaces.
+    Only the requested days are read, and exactly those are replaced in both
+    tables: a day that has become empty has no lines afterwards. Read them
+    with :func:`extracted_lines`.
     """
     envelopes = LG.read_daily_logs(table(spark, root, "log_envelopes"), last_day, days)
     first, last = LG.day_range(last_day, days)
-    paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions/range={first}_{last}"}
+    wanted = [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+    paths = {"behavior": f"{out}/behavior", "impressions": f"{out}/impressions"}
     behavior = behavior_from_envelopes(envelopes)
-    write_by_day(B.behavior_lines(behavior), paths["behavior"], files=behavior_files)
+    replace_parts(B.behavior_lines(behavior), paths["behavior"], "day", wanted, behavior_files)
     imps = B.explode_impressions(behavior, keep=("day",))
-    lines = imps.select(F.concat_ws("\t", F.concat_ws("@", "user_id", "item_id"),
-                                    F.col("clicked").cast("string"),
-                                    F.col("page_source").cast("string")).alias("value"))
-    write_replacing_partition(lines, f"{out}/impressions", "range", f"{first}_{last}",
-                              files=impression_files)
+    lines = imps.select("day", F.concat_ws("\t", F.concat_ws("@", "user_id", "item_id"), F.col("clicked").cast("string"),
+                                           F.col("page_source").cast("string")).alias("line"))
+    replace_parts(lines, paths["impressions"], "day", wanted, impression_files)
     return paths
 
 
+def extracted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line, day`` of a table that :func:`run_extract_user_behavior` keeps."""
+    return read_parts(spark, path, "line string", "day", "date")
+
+
 def run_graylist_from_logs(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Decode envelopes, write impressions and statistics, then score and publish gray lists."""
     imps_path = f"{out}/impressions"

@@ -52,17 +52,3 @@ def write_by_day(lines: DataFrame, path: str, day_col: str = "day", value_col: s
     (out.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").text(path))
-
-
-def write_replacing_partition(lines: DataFrame, path: str, column: str, value: str,
-                              files: int | None = None) -> None:
-    """Write lines as the single partition ``column=value`` of ``path``.
-
-    Dynamic partition overwrite replaces that partition only, so a rerun
-    with the same value replaces its own earlier output and nothing else.
-    """
-    out = lines.select(F.col(lines.columns[0]).alias("value"))
-    if files:
-        out = out.repartition(files)
-    (out.withColumn(column, F.lit(value)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).text(path))

@@ -1,9 +1,8 @@
 """Per-day user-tag click counts kept as replaceable slices and merged into totals.
 
-A slice holds, for one day, ``user_id, tag, clicks, pv``. Slices are stored
-in a table partitioned by ``day``; writing uses dynamic partition
-overwrite, so processing a day again replaces exactly that day and no day
-ever counts twice. Totals are a grouped sum over the slices.
+A slice holds, for one day, ``user_id, tag, clicks, pv``. Processing a day
+again replaces its slice, also when nothing is left of it, so no day ever
+counts twice (see ``sinks.versions``). Totals are a grouped sum over the slices.
 
 Two drivers fill the slice table:
 
@@ -17,11 +16,11 @@ Two drivers fill the slice table:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import behavior as B
+from ..sinks.versions import finished_parts, read_parts, replace_parts
 
 
 def day_slices(imps: DataFrame, item_tags: DataFrame) -> DataFrame:
@@ -55,20 +54,8 @@ def merged_counts(events: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def finished_days(spark: SparkSession, path: str) -> list:
-    """Days already present in the slice table (empty when it does not exist)."""
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    return sorted(r["day"] for r in existing.select("day").distinct().collect())
-
-
-def write_slices(slices: DataFrame, path: str) -> None:
-    """Write slices partitioned by day, replacing only the days present in ``slices``."""
-    (slices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    """Days that have a slice, empty ones too."""
+    return finished_parts(spark, path, "day", "date")
 
 
 def update_daily_slices(spark: SparkSession, events: DataFrame, articles: DataFrame, path: str,
@@ -84,15 +71,15 @@ def update_daily_slices(spark: SparkSession, events: DataFrame, articles: DataFr
         days = sorted(d for d in available if d not in done)
     if not days:
         return []
-    todo = events.where(F.col("day").isin(*days))
-    imps = B.impressions(todo, keep=("day",))
-    write_slices(day_slices(imps, B.item_tag_pairs(articles)), path)
+    imps = B.impressions(events.where(F.col("day").isin(*days)), keep=("day",))
+    replace_parts(day_slices(imps, B.item_tag_pairs(articles)), path, "day", days)
     return days
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Totals over the slice table (one row per day and pair: days are replaced whole)."""
-    return merge_slices(spark.read.parquet(path), one_row_per_day=True)
+    slices = read_parts(spark, path, "user_id string, tag string, clicks long, pv long", "day", "date")
+    return merge_slices(slices, one_row_per_day=True)
 
 
 def stream_daily_slices(spark: SparkSession, events_path: str, events_schema, articles: DataFrame,
@@ -122,11 +109,3 @@ def stream_daily_slices(spark: SparkSession, events_path: str, events_schema, ar
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
-
-
-def user_tag_totals(slices: DataFrame) -> DataFrame:
-    """Totals in the user-tag statistics shape (for checking against a direct run)."""
-    merged = merge_slices(slices)
-    return merged.select("user_id", "tag", "clicks", "pv",
-                         (F.col("clicks") / F.col("pv")).alias("ctr"))
-

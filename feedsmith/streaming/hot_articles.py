@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import behavior as B
+from ..sinks.versions import read_parts, replace_parts
 
 
 def hourly_clicks(events: DataFrame) -> DataFrame:
@@ -30,11 +31,6 @@ def hottest_per_hour(counts: DataFrame, top: int = 20) -> DataFrame:
             .select("hour", "rank", "item_id", "clicks"))
 
 
-def _replace_days(rows: DataFrame, path: str, *within: str) -> None:
-    (rows.withColumn("day", F.to_date("hour")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", *within).parquet(path))
-
-
 def follow_hot_articles(spark: SparkSession, events_path: str, events_schema: str, out: str, top: int = 20,
                         files_per_batch: int | None = None) -> dict[str, str]:
     """Take in all events that have arrived since the last call, then return the paths of the tables.
@@ -50,12 +46,14 @@ def follow_hot_articles(spark: SparkSession, events_path: str, events_schema: st
 
     def take_in(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        _replace_days(hourly_clicks(batch).withColumn("batch", F.lit(number)), paths["counts"], "batch")
-        # Spark lists the partitions; a batch touches few days.
-        counts = session.read.schema("hour timestamp, item_id string, clicks long, day date, batch long").parquet(paths["counts"])
+        fresh = hourly_clicks(batch).withColumns({"day": F.to_date("hour"), "batch": F.lit(number)})
+        replace_parts(fresh, paths["counts"], "batch", [number])
+        counts = read_parts(session, paths["counts"], "hour timestamp, item_id string, clicks long, day date", "batch", "int")
+        # A batch touches few days.
         days = [row["day"] for row in counts.where(F.col("batch") == number).select("day").distinct().collect()]
         if days:
-            _replace_days(hottest_per_hour(counts.where(F.col("day").isin(days)), top), paths["hot"])
+            hot = hottest_per_hour(counts.where(F.col("day").isin(days)), top).withColumn("day", F.to_date("hour"))
+            replace_parts(hot, paths["hot"], "day", days)
 
     query = (reader.parquet(events_path).writeStream.foreachBatch(take_in)
              .option("checkpointLocation", paths["progress"]).trigger(availableNow=True).start())
@@ -65,5 +63,4 @@ def follow_hot_articles(spark: SparkSession, events_path: str, events_schema: st
 
 def read_hot_articles(spark: SparkSession, out: str) -> DataFrame:
     """The ranked articles that :func:`follow_hot_articles` keeps under ``out``."""
-    return (spark.read.schema("hour timestamp, rank int, item_id string, clicks long, day date").parquet(f"{out}/hot")
-            .select("hour", "rank", "item_id", "clicks"))
+    return read_parts(spark, f"{out}/hot", "hour timestamp, rank int, item_id string, clicks long", "day", "date").drop("day")

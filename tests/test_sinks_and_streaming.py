@@ -14,7 +14,7 @@ from feedsmith.plans import curation as C
 from feedsmith.plans import feedback as P
 from feedsmith.plans import features as FT
 from feedsmith.plans import logs as LG
-from feedsmith.sinks import serving
+from feedsmith.sinks import serving, versions
 from feedsmith.sinks.libsvm import write_libsvm
 from feedsmith.sinks.text import write_by_day
 from feedsmith.sources.tables import table
@@ -117,6 +117,28 @@ def test_daily_slices_resume_and_replace(spark, sf001, tmp_path):
         P.user_tag_stats(spark, sf001).select("user_id", "tag", "clicks", "pv").collect())
 
 
+def test_emptied_day_loses_its_slice(spark, sf001, tmp_path):
+    events, articles = table(spark, sf001, "feed_events"), table(spark, sf001, "articles")
+    path, day = str(tmp_path / "slices"), dt.date(2026, 11, 3)
+    DC.update_daily_slices(spark, events, articles, path)
+    left = events.where(events["day"] != day)
+    DC.update_daily_slices(spark, left, articles, path, days=[day])
+    assert normalise(DC.read_merged(spark, path).collect()) == normalise(DC.merged_counts(left, articles).collect())
+    assert day in DC.finished_days(spark, path)
+    assert DC.update_daily_slices(spark, events, articles, path) == []
+
+
+def test_uncommitted_rows_do_not_count(spark, tmp_path):
+    path, schema = str(tmp_path / "parts"), "x int, day int"
+    read = lambda: sorted(tuple(row) for row in versions.read_parts(spark, path, "x int", "day", "int").select("day", "x").collect())
+    versions.replace_parts(spark.createDataFrame([(1, 1), (2, 2)], schema), path, "day", [1, 2])
+    # Made-up remains of a writer that stopped before its commit.
+    spark.createDataFrame([(9, 1, "000000007-x")], schema + ", version string").write.partitionBy("day", "version").mode("append").parquet(f"{path}/rows")
+    assert read() == [(1, 1), (2, 2)]
+    versions.replace_parts(spark.createDataFrame([(3, 1), (4, 2)], schema), path, "day", [1])
+    assert read() == [(1, 3), (2, 2)]
+
+
 def test_streamed_slices_equal_batch(spark, sf001, tmp_path):
     events = table(spark, sf001, "feed_events")
     src = str(tmp_path / "events")
@@ -146,16 +168,18 @@ def test_curation_job_writes_outputs(spark, sf001, tmp_path):
 
 
 def test_extract_user_behavior_job(spark, sf001, tmp_path):
-    out = str(tmp_path / "extract")
-    paths = LG.run_extract_user_behavior(spark, sf001, out, "2026-11-30", 30)
-    behavior = spark.read.text(paths["behavior"])
-    full = behavior.count()
-    files = [f for f in os.listdir(paths["impressions"]) if f.startswith("part-")]
-    assert len(files) == 20
-    assert spark.read.text(paths["impressions"]).count() == \
-        LG.extract_user_behavior(spark, sf001, "2026-11-30", 30).count()
-    day = behavior.where("day = '2026-11-30'").count()
-    LG.run_extract_user_behavior(spark, sf001, out, "2026-11-30", 1)
-    again = spark.read.text(paths["behavior"])
-    assert again.count() == full
-    assert again.where("day = '2026-11-30'").count() == day
+    out, source = str(tmp_path / "extract"), str(tmp_path / "tables")
+    envelopes = table(spark, sf001, "log_envelopes")
+    envelopes.write.parquet(f"{source}/log_envelopes.parquet")
+    paths = LG.run_extract_user_behavior(spark, source, out, "2026-11-30", 3)
+    lines = lambda name: sorted(tuple(row) for row in LG.extracted_lines(spark, paths[name]).select("day", "line").collect())
+    before = {name: lines(name) for name in paths}
+    assert len(before["impressions"]) == LG.extract_user_behavior(spark, sf001, "2026-11-30", 3).count() > 0
+    LG.run_extract_user_behavior(spark, source, out, "2026-11-30", 1)
+    assert {name: lines(name) for name in paths} == before
+    # The middle day is delivered again without envelopes.
+    gone = dt.date(2026, 11, 29)
+    envelopes.where(envelopes["day"] != gone).write.parquet(f"{tmp_path}/again/log_envelopes.parquet")
+    LG.run_extract_user_behavior(spark, f"{tmp_path}/again", out, "2026-11-29", 1)
+    assert {name: lines(name) for name in paths} == {name: [row for row in rows if row[0] != gone] for name, rows in before.items()}
+
