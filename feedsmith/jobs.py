@@ -6,7 +6,8 @@ On a cluster, submit a one-line script that calls ``feedsmith.jobs.main()``
 with the package shipped through ``--py-files``.
 
 Each job reads the folder of tables and writes its outputs under ``--out``
-(which must not already hold them). The session comes from the submitting
+(which must not already hold them, except for ``daily-counts``,
+``extract-behavior`` and ``hot-articles``, which go on from there). The session comes from the submitting
 environment; ``--master`` is only for local runs.
 """
 
@@ -17,13 +18,18 @@ import json
 
 from pyspark.sql import SparkSession
 
-from .plans import curation, exports, features, feedback, logs
+from .plans import curation, exports, features, feedback, hot_articles, logs, models, profiles
 
 
 def _graylist(spark, tables, out):
     return feedback.run_graylist(spark, feedback.user_tag_stats(spark, tables), out)
 
 
+def _corpus_lines(spark, tables, out):
+    paths, rejected = exports.run_read_delimited(spark, tables, out)
+    return {**paths, "rejected lines": rejected}
+
+
 JOBS = {
     "graylist": _graylist,
     "graylist-from-logs": logs.run_graylist_from_logs,
@@ -45,6 +51,12 @@ JOBS = {
     "split": exports.run_train_test_split,
     "training-files": features.run_training_files,
     "heldout-files": exports.run_heldout_libsvm,
+    "daily-counts": feedback.run_daily_counts,
+    "hot-articles": hot_articles.run_hot_articles,
+    "profile-audit": profiles.run_profile_audit,
+    "release-classifier": models.run_release_classifier,
+    "word-clusters": models.run_word_clusters,
+    "corpus-lines": _corpus_lines,
     "libsvm": exports.run_supplied_index_libsvm,
 }
 
@@ -62,8 +74,7 @@ def main(argv: list[str] | None = None) -> dict:
     spark = builder.getOrCreate()
     from .session import apply_recommended_conf
     apply_recommended_conf(spark)
-    result = JOBS[args.job](spark, args.tables, args.out)
-    paths = result[0] if isinstance(result, tuple) else result
+    paths = JOBS[args.job](spark, args.tables, args.out)
     print(json.dumps(paths, sort_keys=True))
     return paths
 

@@ -17,6 +17,7 @@ from ..operators import behavior as B
 from ..operators import feedback as FB
 from ..operators import stats as S
 from ..functions.sizing import within
+from ..session import cut_lineage
 from ..sinks import serving
 from ..sources.tables import table, text_list
 
@@ -206,7 +207,8 @@ def publish_entries(spark: SparkSession, root: str, now: str = PUBLISH_AT,
 
 def read_back_entries(spark: SparkSession, root: str, at: str = AUDIT_AT) -> DataFrame:
     """Audit of the published entries at a later time."""
-    payloads = FB.graylist_payloads(publish_graylist(spark, root))
+    # Written once: the entries and the keys to look up come from the same rows.
+    payloads = cut_lineage(FB.graylist_payloads(publish_graylist(spark, root)))
     entries = serving.publish_entries(payloads, GRAY_PREFIX, PUBLISH_AT, 90)
     # One payload row per gray-listed user, so its keys are every user once.
     keys = payloads.select(F.concat(F.lit(GRAY_PREFIX), F.col("user_id")).alias("key"))
@@ -248,6 +250,27 @@ def run_graylist(spark: SparkSession, user_tags: DataFrame, out: str,
     return paths
 
 
+def run_daily_counts(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Add the user-tag counts of days that are new since the last run, then replace the totals over all days.
+
+    Read the totals with :func:`daily_totals`.
+    """
+    from ..sinks.versions import replace_parts
+    from ..streaming.daily_counts import read_merged, update_daily_slices
+
+    paths = {"slices": f"{out}/slices", "totals": f"{out}/totals"}
+    update_daily_slices(spark, table(spark, root, "feed_events"), table(spark, root, "articles"), paths["slices"])
+    replace_parts(read_merged(spark, paths["slices"]).withColumn("part", F.lit("all days")), paths["totals"], "part", ["all days"])
+    return paths
+
+
+def daily_totals(spark: SparkSession, path: str) -> DataFrame:
+    """``user_id, tag, clicks, pv, days`` as the last :func:`run_daily_counts` left them."""
+    from ..sinks.versions import read_parts
+
+    return read_parts(spark, path, "user_id string, tag string, clicks long, pv long, days long", "part", "string").drop("part")
+
+
 def merge_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per (user, tag) totals over daily slices, with the number of days holding the pair."""
     from ..streaming.daily_counts import merged_counts
