@@ -18,8 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*+>""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# Quotes enclose a value only right behind an equals sign; elsewhere they are ordinary characters.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*+)?+)*+)>|<[!?/][^>]*+>""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 STYLE_TOKEN = re.compile(r""""[^"\n]*"|'[^'\n]*'|[{};]""")
 MEDIA_FEATURE = re.compile(r"\(([^()]*)\)")
@@ -37,6 +38,8 @@ SCREEN_FEATURES = {"orientation:landscape", "hover", "hover:hover", "any-hover:h
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript iframe noembed noframes xmp".split())
 NOT_SHOWN = frozenset("head script style title template noscript iframe noembed noframes datalist audio video canvas object".split())
+# What may stand in a page's head; anything else begins the body, with or without a tag.
+HEAD = frozenset("base link meta title style script noscript template basefont bgsound noframes".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = SPACED | frozenset("""menu address article aside body caption center dd details dialog div dt fieldset figcaption footer form
     header hgroup hr html legend li main nav option optgroup search section summary tr""".split())
@@ -116,7 +119,7 @@ def build_tree(html: str) -> tuple[Node, set[str]]:
     open_, hides, at = [root], {}, 0
     while match := TOKEN.search(html, at):
         if match.start() > at:
-            open_[-1].children.append(unescape(html[at:match.start()]))
+            _add_text(open_, html[at:match.start()])
         at = match.end()
         if not match[2]:
             continue
@@ -126,6 +129,8 @@ def build_tree(html: str) -> tuple[Node, set[str]]:
             continue
         if tag in CLOSES:
             _close(open_, *CLOSES[tag])
+        if open_[-1].tag == "head" and tag not in HEAD:
+            open_.pop()
         node = Node(tag, {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(match[3])})
         open_[-1].children.append(node)
         if tag in RAW:
@@ -139,10 +144,16 @@ def build_tree(html: str) -> tuple[Node, set[str]]:
         elif tag not in EMPTY:
             open_.append(node)
     if at < len(html):
-        open_[-1].children.append(unescape(html[at:]))
+        _add_text(open_, html[at:])
     return root, {selector for selector, by in hides.items() if any(by.values())}
 
 
+def _add_text(open_: list[Node], text: str) -> None:
+    if open_[-1].tag == "head" and not text.isspace():
+        open_.pop()
+    open_[-1].children.append(unescape(text))
+
+
 def _close(open_: list[Node], tags: set[str], within: set[str]) -> None:
     """Close the innermost open element named in ``tags`` and all inside it, unless one of ``within`` lies between."""
     for place in range(len(open_) - 1, 0, -1):
@@ -209,28 +220,45 @@ class Box:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[tuple[str, int]]]) -> str:
-    """Rows of ``(text, columns spanned)`` with each column as wide as its widest cell."""
+def aligned(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Rows of ``(text, columns spanned, rows spanned)`` with each column as wide as its widest cell."""
     widths: dict[int, int] = {}
+    # Columns that cells of earlier rows reach down into, and for how many more rows.
+    taken: dict[int, int] = {}
+    starts = []
     for row in rows:
-        place = 0
-        for text, span in row:
+        place, begun, own = 0, {}, []
+        for text, span, down in row:
+            while place in taken:
+                place += 1
+            own.append(place)
             if span == 1:
                 widths[place] = max(widths.get(place, 0), *map(len, text.split("\n")))
+            if down > 1:
+                begun |= dict.fromkeys(range(place, place + span), down - 1)
             place += span
+        starts.append(own)
+        taken = {column: left - 1 for column, left in taken.items() if left > 1} | begun
     lines = []
-    for row in rows:
-        cells = [text.split("\n") for text, _ in row]
+    for row, own in zip(rows, starts):
+        cells = [text.split("\n") for text, _, _ in row]
         for number in range(max(map(len, cells), default=0)):
             line, place = "", 0
-            for cell, (_, span) in zip(cells, row):
-                width = sum(widths.get(k, 0) for k in range(place, place + span)) + 2 * (span - 1)
+            for cell, start, (_, span, _) in zip(cells, own, row):
+                line += " " * sum(widths.get(k, 0) + 2 for k in range(place, start))
+                width = sum(widths.get(k, 0) for k in range(start, start + span)) + 2 * (span - 1)
                 line += (cell[number] if number < len(cell) else "").ljust(width) + "  "
-                place += span
+                place = start + span
             lines.append(line.rstrip())
     return "\n".join(lines)
 
 
+def spanned(cell: Node, name: str, most: int) -> int:
+    """How many columns or rows a table cell covers."""
+    number = cell.attributes.get(name, "")
+    return min(max(int(number), 1), most) if number.isdecimal() else 1
+
+
 def visible_text(html: str | None) -> str:
     """The text a reader of the page sees; empty for null."""
     root, hidden = build_tree(html or "")
@@ -278,10 +306,9 @@ def visible_text(html: str | None) -> str:
         elif tag == "pre":
             kept -= 1
         elif tag in ("td", "th") and tables:
-            span = node.attributes.get("colspan", "")
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append((boxes.pop().text(), min(max(int(span), 1), 1000) if span.isdecimal() else 1))
+            tables[-1][-1].append((boxes.pop().text(), spanned(node, "colspan", 1000), spanned(node, "rowspan", 65534)))
         elif tag == "table":
             box.keep(aligned(tables.pop()))
             box.separate(2 if not lists and not tables else 1)

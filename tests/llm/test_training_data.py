@@ -116,6 +116,11 @@ def test_plan_fills_windows(lengths, waste):
     ("<table><tr><th>Name<th>n<tr><td>long name<td>1</table>", "Name       n\nlong name  1"),
     ("<style>.x{display:none}</style><p class='x'>no<p style='display: none'>no<p hidden>no<p>yes", "yes"),
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"), ("a<br>b<script>var t='</p>';</script> <!-- no -->c", "a\nb c"),
+    ("<head><meta charset=utf-8><title>no</title><p>One<p>Two", "One\n\nTwo"), ("<head><title>no</title> plain", "plain"),
+    ("<head> <script>no</script> </head> <b>yes</b>", "yes"), ("<html><head><style>p{}</style><body>yes", "yes"),
+    ("<a title=it's>one</a> two <b>it's</b> three", "one two it's three"), ("<a title = \"a>b\" x='>' y=a=b>one</a '>", "one"),
+    ("<table><tr><td rowspan=2>a<td>bb<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "a  bb  c\n   d   e\nf  g"),
+    ("<table><tr><td>a<td rowspan=3 colspan=2>b<tr><td>c<td>d<tr><td>e</table>", "a  b\nc      d\ne"),
     ("a < b <unclosed", "a < b <unclosed"), ("</td></ul><li>x</table>", "- x"),
 ])
 def test_visible_text(html, text):
