@@ -40,6 +40,12 @@ def byte_characters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Names and ids of the tokens that a vocabulary file has beside those of its model."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class PairTree:
     """Ranks of the pairs at each place of a word, as a tree whose root is the lowest rank's leftmost place."""
 

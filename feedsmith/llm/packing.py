@@ -37,13 +37,15 @@ class _Encoder(dict):
     can be encoded word by word, each with the white space before it.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special: dict[str, int]) -> None:
         import tiktoken
 
         super().__init__()
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.encode = lambda text: encoding.encode(text, allowed_special="all")
+        self.special = tuple(special)
 
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= CACHED_UNITS:
@@ -54,15 +56,15 @@ class _Encoder(dict):
         return packed
 
     def packed(self, text: str) -> bytes:
-        if OTHER_SPACE.search(text):
+        if OTHER_SPACE.search(text) or any(name in text for name in self.special):
             return np.array(self.encode(text), "<u4").tobytes()
         return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 
 @lru_cache(1)
-def encoder(path: str) -> _Encoder:
+def encoder(path: str, special: tuple[tuple[str, int], ...]) -> _Encoder:
     """One encoder for each Python worker, kept from task to task."""
-    return _Encoder(path)
+    return _Encoder(path, dict(special))
 
 
 def combinations_of(window: int) -> np.ndarray:
@@ -126,7 +128,7 @@ def packing_plan(histogram: np.ndarray, window: int = WINDOW) -> pd.DataFrame:
     return pd.DataFrame(plan, columns=["length", "first", "sequence", "offset"]).sort_values(["length", "first"], ignore_index=True)
 
 
-def packed(documents: DataFrame, ranks: str, end: int = 1, window: int = WINDOW) -> DataFrame:
+def packed(documents: DataFrame, ranks: str, end: int = 1, window: int = WINDOW, special: dict[str, int] | None = None) -> DataFrame:
     """Pieces of all documents with their places in sequences of ``window`` tokens.
 
     ``ranks`` is the path of a byte-level BPE vocabulary in tiktoken's format,
@@ -135,15 +137,16 @@ def packed(documents: DataFrame, ranks: str, end: int = 1, window: int = WINDOW)
     (tokens of the document before it), ``length, ids_crc32`` (of the ids as
     little-endian 32-bit numbers), ``doc_tokens, sequence_id, offset``. Each
     row of ``documents`` is packed, repeated ones too; other columns are
-    ignored. Special tokens' names in a text count as ordinary text.
+    ignored. ``special`` names tokens that have one id wherever their name
+    occurs in a text.
     """
-    last = np.array([end], "<u4").tobytes()
+    last, names = np.array([end], "<u4").tobytes(), tuple((special or {}).items())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             found = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = encoder(ranks).packed(text) + last
+                ids = encoder(ranks, names).packed(text) + last
                 found += [(doc_id, start // 4, len(piece) // 4, crc32(piece), len(ids) // 4)
                           for start in range(0, len(ids), 4 * window) if (piece := ids[start:start + 4 * window])]
             yield pd.DataFrame(found, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table
-from .byte_pairs import decoded, encoded
+from .byte_pairs import added_tokens, decoded, encoded
 from .exact_copies import exact_copies
 from .mixing import mixed
 from .packing import packed
@@ -42,6 +42,11 @@ def vocabulary(kind: str = "tiktoken") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}")
 
 
+def in_sequences(documents: DataFrame) -> DataFrame:
+    """Places of the documents' tokens in training sequences of 2048."""
+    return packed(documents, vocabulary(), special=added_tokens(vocabulary("json")))
+
+
 def scored(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """``documents`` with ``toxicity``, learned from the labelled documents that aren't held out."""
     labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
@@ -82,7 +87,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2048."""
-    return packed(table(spark, folder, "documents"), vocabulary())
+    return in_sequences(table(spark, folder, "documents"))
 
 
 def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .shared import ordered_names, stored
+from .shared import free_name, ordered_names, stored
 
 BLANK = " \t\x0b\x0c\r"
 
@@ -72,13 +72,16 @@ def without_repeated_lines(documents: DataFrame, min_chars: int = 60) -> DataFra
 
     All rows and columns stay; ``removed_lines`` counts what was deleted. See
     :func:`repeated_line_runs` for what counts as a copy. A null text stays
-    null, and rows without ``doc_id`` stay as they are.
+    null, and rows without ``doc_id`` stay as they are. Rows that share a
+    ``doc_id`` should be copies: lines are removed from all of them alike. A
+    column ``removed_lines`` is replaced.
     """
-    removed = repeated_line_runs(documents, min_chars).withColumnRenamed("doc_id", "_doc_id")
-    lines = documents.join(removed, documents["doc_id"] == removed["_doc_id"], "left") \
-        .withColumn("_lines", F.when(F.col("removed").isNotNull(), F.split(F.col("text").cast("string"), "\n", -1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "removed")
-    text = F.array_join(F.transform(kept, lambda place: F.get("_lines", place)), "\n")
+    owner, places, split = (free_name(documents, name) for name in ("_owner", "_places", "_split"))
+    removed = repeated_line_runs(documents.select("doc_id", "text"), min_chars).toDF(owner, places)
+    lines = documents.join(removed, documents["doc_id"] == removed[owner], "left") \
+        .withColumn(split, F.when(F.col(places).isNotNull(), F.split(documents["text"].cast("string"), "\n", -1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places)
+    text = F.array_join(F.transform(kept, lambda place: F.get(split, place)), "\n")
     return lines.select(*(F.coalesce(text, F.col("text")).alias("text") if name == "text" else documents[name]
-                          for name in documents.columns),
-                        F.coalesce(F.size("removed"), F.lit(0)).alias("removed_lines"))
+                          for name in documents.columns if name.lower() != "removed_lines"),
+                        F.coalesce(F.size(places), F.lit(0)).alias("removed_lines"))

@@ -18,6 +18,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def ordered_names(values: DataFrame, order: list[str], name: str) -> DataFrame:
     """Distinct rows with an integer that increases in the order of ``order`` (with gaps).
 

@@ -11,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from feedsmith.llm.byte_pairs import added_tokens
 from feedsmith.llm.mixing import mixed
 from feedsmith.llm.packing import packed, packing_plan
 from feedsmith.llm.page_text import visible_text
@@ -76,7 +77,8 @@ def test_packing_keeps_every_token_once(spark):
     texts += [" ".join(pick.choices(["some", "Words", "of", "invented,", "texts."], k=pick.randint(1, 1500))) for _ in range(150)]
     found = defaultdict(list)
     sequences = defaultdict(list)
-    for row in packed(documents(spark, [(text, None) for text in texts]), f"{folder}/byte_bpe_50k.tiktoken").collect():
+    special = added_tokens(f"{folder}/byte_bpe_50k.json")
+    for row in packed(documents(spark, [(text, None) for text in texts]), f"{folder}/byte_bpe_50k.tiktoken", special=special).collect():
         found[row["doc_id"]].append(row)
         sequences[row["sequence_id"]].append((row["offset"], row["length"]))
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
