@@ -12,24 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm.mixing import mixed
-from feedsmith.llm.packing import packed
-from feedsmith.llm.queries import TOXIC_FROM, scored, vocabulary
+from feedsmith.llm.queries import TOXIC_FROM, in_sequences, scored
 from feedsmith.llm.repeated_lines import without_repeated_lines
-from feedsmith.llm.shared import stored
+from feedsmith.llm.shared import free_name, stored
 from feedsmith.llm.similar_documents import similar_documents
 from feedsmith.sources.tables import table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without those that the classifier finds toxic."""
-    return scored(spark, docs, folder).where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    """Documents without those that the classifier finds toxic. Null and empty texts stay."""
+    aside = free_name(docs, "_own_toxicity")
+    clean = scored(spark, docs.withColumnRenamed("toxicity", aside), folder).where(F.col("toxicity") < TOXIC_FROM)
+    return clean.drop("toxicity").withColumnRenamed(aside, "toxicity").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without later copies of repeated lines; those that held nothing else go."""
-    left = without_repeated_lines(docs).where("removed_lines = 0 OR text RLIKE '[^ \\\\s]'")
-    return left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text"))
-                           .otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
+    """Documents without later copies of repeated lines; those that held nothing else go. Null and empty texts stay."""
+    aside = free_name(docs, "_own_lines")
+    left = without_repeated_lines(docs.withColumnRenamed("removed_lines", aside)) \
+        .where("removed_lines = 0 OR text RLIKE '[^ \\\\s]'")
+    left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+    return left.drop("removed_lines").withColumnRenamed(aside, "removed_lines").select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,13 +42,13 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them: not at all, once or twice."""
-    times = mixed(docs).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("time"))
+    times = mixed(docs).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("time")).select("doc_id")
     return docs.join(times, "doc_id").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Places of all tokens in training sequences."""
-    return packed(docs, vocabulary())
+    return in_sequences(docs)
 
 
 STAGES = [("toxicity", drop_toxic), ("repeated lines", drop_repeated_lines), ("similar documents", drop_similar),
