@@ -42,17 +42,21 @@ def shingles(text: str | None, width: int = WIDTH) -> np.ndarray:
     A shorter text has one shingle of all its words, a text without words none.
     """
     words = (text or "").lower().split()
+    return np.unique(word_runs(words, min(width, len(words))))
+
+
+def word_runs(words: list[str], width: int) -> np.ndarray:
+    """Hashes of every ``width`` neighbouring words, in their order."""
     hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
     if not words:
         return hashes
-    width = min(width, len(words))
     count = len(words) - width + 1
     mixed = np.zeros(count, np.uint64)
     for start in range(width):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[start:start + count]
     mixed ^= mixed >> np.uint64(33)
     mixed *= np.uint64(0xFF51AFD7ED558CCD)
-    return np.unique(mixed ^ (mixed >> np.uint64(29)))
+    return mixed ^ (mixed >> np.uint64(29))
 
 
 @lru_cache

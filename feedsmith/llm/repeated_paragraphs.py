@@ -1,24 +1,31 @@
-"""Repeated paragraphs across documents: MinHash bands, exact Jaccard, components."""
+"""Repeated paragraphs across documents: MinHash bands, exact Jaccard, components.
+
+Passages that repeat inside longer paragraphs are found by excerpts: stretches
+of a fixed number of words whose places depend on the words there alone.
+"""
 
 from __future__ import annotations
 
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .near import SIMILARITY, candidates, jaccard_at_least, linked, minhashes, shingles, sizes_allow
-from .shared import components, ordered_names, stored
+from .near import SIMILARITY, WIDTH, candidates, jaccard_at_least, linked, minhashes, shingles, sizes_allow, word_runs
+from .shared import components, stored
 
+EXCERPT = 20
+PIECE = ["doc_id", "paragraph", "words_before", "words", "whole", "id"]
 SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u2019\u201d\u00bb)\]]*$""")
 
 
-def tuned_bands(similarity: float = SIMILARITY, recall: float = 0.99, most: int = 64) -> tuple[int, int]:
-    """Bands and rows per band: the most selective split whose recall at ``similarity`` is high enough."""
+def tuned_bands(similarity: float = SIMILARITY, recall: float = 0.99, most: int = 20) -> tuple[int, int]:
+    """Bands and rows per band: the most selective split of ``most`` values whose recall at ``similarity`` is high enough."""
     rows = 1
     while (bands := int(np.ceil(np.log(1 - recall) / np.log(1 - similarity ** (rows + 1))))) * (rows + 1) <= most:
         rows += 1
@@ -55,19 +62,49 @@ def paragraphs_of(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
         yield *at, " ".join(waiting)
 
 
+def excerpts_of(text: str, passage: int, length: int = EXCERPT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Excerpts of ``length`` words: line number, words of that line before it, hash of its words.
+
+    An excerpt starts where the next words have the smallest hash among
+    neighbouring places. Of every ``passage`` words at least one excerpt is
+    taken, and it is the same one wherever these words stand and however
+    their lines are broken. Of overlapping excerpts that start alike, as in a
+    word repeated over and over, the first is taken.
+    """
+    lines = [line.split() for line in text.lower().split("\n")]
+    words = list(chain.from_iterable(lines))
+    places = len(words) - length + 1
+    if places < 1:
+        return (np.empty(0, np.int64),) * 3
+    starts = word_runs(words, WIDTH)[:places]
+    near = np.lib.stride_tricks.sliding_window_view(starts, min(passage - length + 1, places))
+    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    at = at[np.r_[True, (np.diff(at) >= length) | (starts[at[1:]] != starts[at[:-1]])]]
+    runs = word_runs(words, length)[at].view(np.int64)
+    ends = np.cumsum([len(line) for line in lines])
+    line = np.searchsorted(ends, at, side="right")
+    return line, at - np.r_[0, ends][line], runs
+
+
 def repeated_paragraphs(documents: DataFrame, min_words: int = 15, similarity: float = SIMILARITY,
-                        recall: float = 0.99) -> DataFrame:
-    """Paragraphs that repeat an earlier one, word for word or nearly.
+                        recall: float = 0.995, passage: int = 50) -> DataFrame:
+    """Paragraphs that repeat an earlier one, word for word or nearly, and repeated passages inside others.
 
     A paragraph is a line of ``documents.text`` with ``min_words`` words or
     more, or as much text from neighbouring shorter lines (see
     :func:`paragraphs_of`). Paragraphs are alike when the Jaccard similarity of their five-word
     shingles reaches ``similarity``; alike paragraphs form a group through
     each other, and all but the first of a group (smallest ``doc_id``, then
-    place in the text) are to be removed. Returns one row for each of those:
-    ``doc_id, paragraph`` (number of its first line, from 0), ``words,
-    keep_doc_id, keep_paragraph, group_size, words_before`` (in its first line). Null and empty texts have no paragraphs,
-    rows without ``doc_id`` are left out, other columns are ignored.
+    place in the text) are to be removed. So are all but the first of equal
+    excerpts (see :func:`excerpts_of`), of which every passage of ``passage``
+    words has one or more, also in the middle of a line.
+
+    Returns one row for each stretch to remove: ``doc_id, paragraph`` (number
+    of its first line, from 0), ``words, keep_doc_id, keep_paragraph,
+    group_size, words_before`` (in its first line) and ``whole`` (a paragraph;
+    else an excerpt, which may lie in a paragraph that has a row too). Null
+    and empty texts have no paragraphs, rows without ``doc_id`` are left out,
+    rows that share a ``doc_id`` count as texts of their own, other columns are ignored.
     """
     bands, rows = tuned_bands(similarity, recall)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
@@ -76,50 +113,69 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 15, similarity: f
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         for frame in batches:
-            found, lows = [], [np.empty((0, bands * rows), np.uint32)]
+            found, lows, excerpts = [], [np.empty((0, bands * rows), np.uint32)], []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
                 for number, before, paragraph in paragraphs_of(text, min_words):
                     values = shingles(paragraph)
                     lows.append(minhashes(values, bands * rows)[None])
-                    found.append((doc_id, number, before, len(paragraph.split()), hashlib.md5(values.tobytes()).digest()))
+                    found.append((doc_id, number, before, len(paragraph.split()), True, _name(values)))
+                lines, before, runs = excerpts_of(text, passage)
+                excerpts.append((np.full(len(runs), doc_id), lines, before, runs))
             low = np.concatenate(lows).reshape(-1, bands, rows)
             keys = np.tile(salt, (len(low), 1))
             for row in range(rows):
                 keys = (keys ^ low[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
                 keys ^= keys >> np.uint64(31)
-            yield pd.DataFrame(found, columns=["doc_id", "paragraph", "words_before", "words", "digest"]).assign(
-                keys=list(keys.view(np.int64)))
-
-    paragraphs = stored(texts.mapInPandas(
-        sketch, "doc_id long, paragraph int, words_before int, words int, digest binary, keys array<long>"))
-    distinct = ordered_names(
-        paragraphs.groupBy("digest").agg(F.min(F.struct("doc_id", "paragraph")).alias("first"),
-                                         F.first("keys").alias("keys")), ["first"], "id")
-    members = distinct.select("id", F.explode("keys").alias("bucket"))
-    # Most paragraphs meet no other: only the rest is dealt out again.
+            yield pd.DataFrame(found, columns=PIECE).assign(keys=list(keys.view(np.int64)))
+            if excerpts:
+                doc_ids, lines, before, runs = map(np.concatenate, zip(*excerpts))
+                yield pd.DataFrame({"doc_id": doc_ids, "paragraph": lines, "words_before": before, "words": EXCERPT,
+                                    "whole": False, "id": runs, "keys": None})
+
+    pieces = stored(texts.mapInPandas(sketch, "doc_id long, paragraph int, words_before int, words int, whole boolean, "
+                                              "id long, keys array<long>"))
+    links = _links(texts, pieces, min_words, similarity)
+    grouped = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))) \
+        .select(F.col("vertex").alias("id"), "component", F.lit(True).alias("whole"))
+    # Most pieces occur once and resemble no other: only counts of names are dealt out for those.
+    repeated = pieces.groupBy("whole", "id").count().where("count > 1")
+    named = stored(repeated.join(grouped, ["whole", "id"], "full")
+                   .select("whole", "id", F.coalesce("component", "id").alias("component")))
+    placed = stored(pieces.drop("keys").join(named, ["whole", "id"]))
+    groups = stored(placed.groupBy("whole", "component").agg(
+        F.count(F.lit(1)).alias("group_size"), F.min(F.struct("doc_id", "paragraph", "words_before")).alias("keep")))
+    return (placed.join(groups, ["whole", "component"]).where("struct(doc_id, paragraph, words_before) <> keep")
+            .select("doc_id", "paragraph", "words", F.col("keep.doc_id").alias("keep_doc_id"),
+                    F.col("keep.paragraph").alias("keep_paragraph"), "group_size", "words_before", "whole"))
+
+
+def _name(values: np.ndarray) -> int:
+    """64-bit name of a set of shingles."""
+    return int.from_bytes(hashlib.md5(values.tobytes()).digest()[:8], "little", signed=True)
+
+
+def _links(texts: DataFrame, pieces: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """Links ``id, root`` between different paragraphs that share a band and are similar."""
+    members = pieces.where("whole").select("id", F.explode("keys").alias("bucket"))
+    busy = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    # Equal paragraphs share every bucket: they count once from here on.
+    members = stored(members.join(busy, "bucket").distinct())
     members = stored(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket").select("id", "bucket"))
-    met = members.select("id").distinct()
-    wanted = (distinct.join(met, "id").groupBy(F.col("first.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("first.paragraph", "id")).alias("wanted")))
+    wanted = (pieces.where("whole").join(members.select("id").distinct(), "id")
+              .groupBy("id").agg(F.min(F.struct("doc_id", "paragraph", "words_before")).alias("first"))
+              .groupBy("first.doc_id").agg(F.collect_set("id").alias("wanted")))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            found = []
+            found = {}
             for text, wanted in zip(frame["text"], frame["wanted"]):
-                own = {number: paragraph for number, _, paragraph in paragraphs_of(text, min_words)}
-                found += [(x["id"], shingles(own[x["paragraph"]]).tobytes()) for x in wanted if x["paragraph"] in own]
-            yield pd.DataFrame(found, columns=["id", "shingles"])
+                wanted = set(wanted)
+                for _, _, paragraph in paragraphs_of(text, min_words):
+                    values = shingles(paragraph)
+                    if (name := _name(values)) in wanted:
+                        found[name] = values.tobytes()
+            yield pd.DataFrame({"id": list(found), "shingles": list(found.values())})
 
     records = texts.join(wanted, "doc_id").select("text", "wanted").mapInPandas(sets, "id long, shingles binary")
-    links = stored(linked(candidates(members, records.withColumn("weight", F.lit(1))),
-                          sizes_allow(similarity), jaccard_at_least(similarity)))
-    grouped = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    named = (distinct.join(grouped, distinct["id"] == grouped["vertex"], "left")
-             .select("digest", F.coalesce("component", "id").alias("component")))
-    placed = paragraphs.drop("keys").join(named, "digest")
-    groups = (placed.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"),
-                                              F.min(F.struct("doc_id", "paragraph")).alias("keep"))
-              .where("group_size > 1"))
-    return (placed.join(groups, "component").where("struct(doc_id, paragraph) <> keep")
-            .select("doc_id", "paragraph", "words", F.col("keep.doc_id").alias("keep_doc_id"),
-                    F.col("keep.paragraph").alias("keep_paragraph"), "group_size", "words_before"))
+    return stored(linked(candidates(members, records.withColumn("weight", F.lit(1))),
+                         sizes_allow(similarity), jaccard_at_least(similarity)))

@@ -14,7 +14,7 @@ import pytest
 
 from feedsmith.llm.exact_copies import exact_copies
 from feedsmith.llm.repeated_lines import without_repeated_lines
-from feedsmith.llm.repeated_paragraphs import repeated_paragraphs, tuned_bands
+from feedsmith.llm.repeated_paragraphs import excerpts_of, repeated_paragraphs, tuned_bands
 from feedsmith.llm.shared import components
 from feedsmith.llm.similar_documents import similar_documents
 from feedsmith.llm.similar_vectors import fitted_index, similar_vectors
@@ -107,7 +107,7 @@ def test_repeated_paragraphs_match_brute_force(spark):
     smallest = groups(len(items), alike([line for _, line in items]))
     wanted = {items[k][0]: items[first][0] for k, first in enumerate(smallest) if first != k}
     found = {(row["doc_id"], row["paragraph"]): (row["keep_doc_id"], row["keep_paragraph"])
-             for row in repeated_paragraphs(frame(spark, texts)).collect()}
+             for row in repeated_paragraphs(frame(spark, texts)).where("whole").collect()}
     assert found == wanted and len(wanted) > 20
 
 
@@ -119,10 +119,41 @@ def test_wrapped_passages_are_found(spark):
              "\n".join(wrap(f"{sentence(17)} {sentence(18)} {passage} {sentence(30)}", 62)),
              "\n".join([sentence(9), "", *wrap(passage, 40), "", sentence(8)]), sentence(25)]
     texts.append(f"{sentence(60)}\n{texts[-1]}")
-    found = [(row["doc_id"], row["words"], row["keep_doc_id"]) for row in repeated_paragraphs(frame(spark, texts)).collect()]
+    found = [(row["doc_id"], row["words"], row["keep_doc_id"])
+             for row in repeated_paragraphs(frame(spark, texts)).where("whole").collect()]
     assert sorted(found) == [(1, 20, 0)] * 3 + [(2, 20, 0)] * 3 + [(4, 25, 3)]
 
 
+def test_passages_inside_longer_lines_are_found(spark):
+    pick = random.Random(12)
+    line = lambda n: " ".join(pick.choices([f"w{k}" for k in range(4000)], k=n))
+    passages = [line(50 + k % 11) for k in range(40)]
+    around = [(0, 80), (80, 0), (45, 35), (7, 100), (0, 0)]
+    texts = passages + [f"{line(before)} {passage} {line(after)}".strip() for passage in passages for before, after in around]
+    texts += ["\n".join(wrap(f"{line(9)} {passage} {line(5)}", 50)) for passage in passages]
+    texts += [line(200) for _ in range(40)] + ["again " * 500, "again " * 300]
+    found = {}
+    for row in repeated_paragraphs(frame(spark, texts)).where("NOT whole").collect():
+        found.setdefault(row["doc_id"], set()).add(row["keep_doc_id"])
+        line_words = [line.split() for line in texts[row["doc_id"]].split("\n")]
+        words = sum(line_words[row["paragraph"]:], [])[row["words_before"]:][:row["words"]]
+        assert " ".join(words) in texts[row["keep_doc_id"]]
+    first = {40 + 5 * k + j: k for k in range(40) for j in range(5)} | {240 + k: k for k in range(40)} | {321: 320}
+    assert found.keys() == first.keys()
+    # An excerpt at the edge of a passage may be taken in later copies only, and then the first of those keeps it.
+    assert all(k in found[copy] and all(first.get(other, other) == k for other in found[copy]) for copy, k in first.items())
+
+
+def test_excerpts_match_plain_search():
+    pick = random.Random(13)
+    for count in [0, 5, 19, 20, 21, 49, 50, 51, 400]:
+        words = [f"w{pick.randrange(300)}" for _ in range(count)]
+        lines, before, _ = excerpts_of("\n".join(" ".join(words[k:k + 7]) for k in range(0, count, 7)), 50)
+        at = [7 * line + place for line, place in zip(lines, before)]
+        assert all(any(start <= place <= start + 30 for place in at) for start in range(count - 49))
+        assert (len(at) > 0) == (count >= 20) and all(place + 20 <= count for place in at)
+
+
 def test_bands_reach_their_recall():
     bands, rows = tuned_bands(0.8, 0.99)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.99
