@@ -9,18 +9,20 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .near import SIMILARITY, WIDTH, candidates, jaccard_at_least, linked, minhashes, shingles, sizes_allow, word_runs
+from .near import SIMILARITY, WIDTH, candidates, jaccard_at_least, linked, minhashes, sizes_allow
 from .shared import components, stored
 
 EXCERPT = 20
 PIECE = ["doc_id", "paragraph", "words_before", "words", "whole", "id"]
+# Whether a character parts words, by code point; the last entry stands for all higher ones.
+SPACES = np.array([chr(code).isspace() for code in range(0x3002)])
+FACTORS = np.random.default_rng(17).integers(0, 2**64, 2**16, np.uint64) | np.uint64(1)
 SENTENCE_END = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u2019\u201d\u00bb)\]]*$""")
 
 
@@ -62,28 +64,70 @@ def paragraphs_of(text: str, min_words: int) -> Iterator[tuple[int, int, str]]:
         yield *at, " ".join(waiting)
 
 
-def excerpts_of(text: str, passage: int, length: int = EXCERPT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Excerpts of ``length`` words: line number, words of that line before it, hash of its words.
-
-    An excerpt starts where the next words have the smallest hash among
-    neighbouring places. Of every ``passage`` words at least one excerpt is
-    taken, and it is the same one wherever these words stand and however
-    their lines are broken. Of overlapping excerpts that start alike, as in a
-    word repeated over and over, the first is taken.
-    """
-    lines = [line.split() for line in text.lower().split("\n")]
-    words = list(chain.from_iterable(lines))
-    places = len(words) - length + 1
-    if places < 1:
-        return (np.empty(0, np.int64),) * 3
-    starts = word_runs(words, WIDTH)[:places]
-    near = np.lib.stride_tricks.sliding_window_view(starts, min(passage - length + 1, places))
-    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
-    at = at[np.r_[True, (np.diff(at) >= length) | (starts[at[1:]] != starts[at[:-1]])]]
-    runs = word_runs(words, length)[at].view(np.int64)
-    ends = np.cumsum([len(line) for line in lines])
-    line = np.searchsorted(ends, at, side="right")
-    return line, at - np.r_[0, ends][line], runs
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    return values ^ (values >> np.uint64(29))
+
+
+class Words:
+    """Words of a text, lower-cased: where its lines begin and hashes of every five neighbouring words."""
+
+    def __init__(self, text: str) -> None:
+        codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+        space = SPACES[np.minimum(codes, len(SPACES) - 1)]
+        starts = np.flatnonzero(~space & np.r_[True, space[:-1]]) if len(codes) else np.empty(0, np.int64)
+        self.count = len(starts)
+        self.line_starts = np.r_[0, np.searchsorted(starts, np.flatnonzero(codes == 10))]
+        self.hashes = np.empty(0, np.uint64)
+        if self.count:
+            # Each character counts by its place in the word.
+            place = np.arange(starts[0], len(codes)) - np.repeat(starts, np.diff(np.r_[starts, len(codes)]))
+            values = _mixed(codes[starts[0]:].astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)) * FACTORS[place % len(FACTORS)]
+            values[space[starts[0]:]] = 0
+            self.hashes = _mixed(np.add.reduceat(values, starts - starts[0]))
+        self.runs = self._runs(self.hashes, WIDTH)
+
+    @staticmethod
+    def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+        mixed = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
+        for start in range(width):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[start:start + len(mixed)]
+        return _mixed(mixed)
+
+    def shingles(self, start: int, count: int) -> np.ndarray:
+        """Sorted distinct hashes of five neighbouring words (of all, if fewer) among ``count`` words."""
+        if count < WIDTH:
+            return self._runs(self.hashes[start:start + count], count)
+        return np.unique(self.runs[start:start + count - WIDTH + 1])
+
+    def excerpts(self, passage: int, length: int = EXCERPT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Excerpts of ``length`` words: line number, words of that line before it, hash of its words.
+
+        An excerpt starts where the next words have the smallest hash among
+        neighbouring places. Of every ``passage`` words at least one excerpt is
+        taken, and it is the same one wherever these words stand and however
+        their lines are broken. Of overlapping excerpts that start alike, as in a
+        word repeated over and over, the first is taken.
+        """
+        places = self.count - length + 1
+        if places < 1:
+            return (np.empty(0, np.int64),) * 3
+        starts = self.runs[:places]
+        near = np.lib.stride_tricks.sliding_window_view(starts, min(passage - length + 1, places))
+        at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+        at = at[np.r_[True, (np.diff(at) >= length) | (starts[at[1:]] != starts[at[:-1]])]]
+        names = np.zeros(len(at), np.uint64)
+        for start in {*range(0, length - WIDTH, WIDTH), length - WIDTH}:
+            names += self.runs[at + start] * FACTORS[start]
+        line = np.searchsorted(self.line_starts, at, side="right") - 1
+        return line, at - self.line_starts[line], _mixed(names).view(np.int64)
+
+
+def _paragraph_sets(text: str, words: Words, min_words: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Line number, words before, number of words and shingles of each paragraph."""
+    for number, before, paragraph in paragraphs_of(text, min_words):
+        count = len(paragraph.split())
+        yield number, before, count, words.shingles(words.line_starts[number] + before, count)
 
 
 def repeated_paragraphs(documents: DataFrame, min_words: int = 15, similarity: float = SIMILARITY,
@@ -96,7 +140,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 15, similarity: f
     shingles reaches ``similarity``; alike paragraphs form a group through
     each other, and all but the first of a group (smallest ``doc_id``, then
     place in the text) are to be removed. So are all but the first of equal
-    excerpts (see :func:`excerpts_of`), of which every passage of ``passage``
+    excerpts (see :meth:`Words.excerpts`), of which every passage of ``passage``
     words has one or more, also in the middle of a line.
 
     Returns one row for each stretch to remove: ``doc_id, paragraph`` (number
@@ -115,11 +159,11 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 15, similarity: f
         for frame in batches:
             found, lows, excerpts = [], [np.empty((0, bands * rows), np.uint32)], []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                for number, before, paragraph in paragraphs_of(text, min_words):
-                    values = shingles(paragraph)
+                words = Words(text)
+                for number, before, count, values in _paragraph_sets(text, words, min_words):
                     lows.append(minhashes(values, bands * rows)[None])
-                    found.append((doc_id, number, before, len(paragraph.split()), True, _name(values)))
-                lines, before, runs = excerpts_of(text, passage)
+                    found.append((doc_id, number, before, count, True, _name(values)))
+                lines, before, runs = words.excerpts(passage)
                 excerpts.append((np.full(len(runs), doc_id), lines, before, runs))
             low = np.concatenate(lows).reshape(-1, bands, rows)
             keys = np.tile(salt, (len(low), 1))
@@ -160,7 +204,11 @@ def _links(texts: DataFrame, pieces: DataFrame, min_words: int, similarity: floa
     busy = stored(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     # Equal paragraphs share every bucket: they count once from here on.
     members = stored(members.join(busy, "bucket").distinct())
-    members = stored(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket").select("id", "bucket"))
+    # Buckets with the same members would compare the same pairs: one of them is enough.
+    mixed = F.xxhash64("id")
+    needed = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("id").alias("x"), F.bit_xor(mixed).alias("y"))
+              .where("n > 1").groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket"))
+    members = stored(members.join(stored(needed), "bucket").select("id", "bucket"))
     wanted = (pieces.where("whole").join(members.select("id").distinct(), "id")
               .groupBy("id").agg(F.min(F.struct("doc_id", "paragraph", "words_before")).alias("first"))
               .groupBy("first.doc_id").agg(F.collect_set("id").alias("wanted")))
@@ -170,8 +218,7 @@ def _links(texts: DataFrame, pieces: DataFrame, min_words: int, similarity: floa
             found = {}
             for text, wanted in zip(frame["text"], frame["wanted"]):
                 wanted = set(wanted)
-                for _, _, paragraph in paragraphs_of(text, min_words):
-                    values = shingles(paragraph)
+                for _, _, _, values in _paragraph_sets(text, Words(text), min_words):
                     if (name := _name(values)) in wanted:
                         found[name] = values.tobytes()
             yield pd.DataFrame({"id": list(found), "shingles": list(found.values())})

@@ -14,7 +14,7 @@ import pytest
 
 from feedsmith.llm.exact_copies import exact_copies
 from feedsmith.llm.repeated_lines import without_repeated_lines
-from feedsmith.llm.repeated_paragraphs import excerpts_of, repeated_paragraphs, tuned_bands
+from feedsmith.llm.repeated_paragraphs import Words, repeated_paragraphs, tuned_bands
 from feedsmith.llm.shared import components
 from feedsmith.llm.similar_documents import similar_documents
 from feedsmith.llm.similar_vectors import fitted_index, similar_vectors
@@ -148,7 +148,7 @@ def test_excerpts_match_plain_search():
     pick = random.Random(13)
     for count in [0, 5, 19, 20, 21, 49, 50, 51, 400]:
         words = [f"w{pick.randrange(300)}" for _ in range(count)]
-        lines, before, _ = excerpts_of("\n".join(" ".join(words[k:k + 7]) for k in range(0, count, 7)), 50)
+        lines, before, _ = Words("\n".join(" ".join(words[k:k + 7]) for k in range(0, count, 7))).excerpts(50)
         at = [7 * line + place for line, place in zip(lines, before)]
         assert all(any(start <= place <= start + 30 for place in at) for start in range(count - 49))
         assert (len(at) > 0) == (count >= 20) and all(place + 20 <= count for place in at)
