@@ -37,17 +37,20 @@ def exact_copies(documents: DataFrame) -> DataFrame:
     ``text_sha256`` (of the compared text), one row per input row. Other
     columns are ignored.
 
-    Blocks are looked up by their SHA-256 digest, so that only the sort of
-    distinct blocks moves text. The sorted blocks prove on the way that no
-    two of them share a digest; the job stops if they ever do.
+    Blocks are sorted and looked up by their SHA-256 digest, so that only the
+    sort of distinct blocks moves text, and its ranges are found from digests
+    alone. The sorted blocks prove on the way that no two of them share a
+    digest; the job stops if they ever do.
     """
     texts = documents.select("doc_id", F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("n_chars"),
                              normalised(F.col("text")).alias("text"))
     blocks = texts.select("doc_id", "n_chars", F.sha2("text", 256).alias("text_sha256"),
                           F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"))
     distinct = blocks.select(F.explode("blocks").alias("block")).distinct()
-    names = stored(distinct.orderBy("block").select(
-        F.unhex(F.sha2("block", 256)).alias("digest"), F.monotonically_increasing_id().alias("name"))
+    names = stored(
+        distinct.withColumn("digest", F.unhex(F.sha2("block", 256)))
+        .repartitionByRange("digest").sortWithinPartitions("digest", "block")
+        .select("digest", F.monotonically_increasing_id().alias("name"))
         .groupBy("digest").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("n"))
         .select("digest", F.when(F.col("n") == 1, F.col("name"))
                 .otherwise(F.raise_error(F.lit("two blocks share a digest")).cast("long")).alias("name")))
@@ -57,11 +60,13 @@ def exact_copies(documents: DataFrame) -> DataFrame:
     parts = (rows.select("row", F.posexplode("digests").alias("place", "digest")).join(names, "digest")
              .select("row", "place", "name"))
     whole = _one_name(stored(parts))
-    named = rows.drop("digests").join(whole, "row", "left").withColumn("name", F.coalesce("name", F.lit(-1)))
-    groups = named.groupBy("name").agg(
+    # Both sides of the last join are stored: Spark can then split a text that makes up much of the table.
+    named = stored(rows.drop("digests").join(whole, "row", "left").select(
+        "doc_id", "n_chars", "text_sha256", F.coalesce("name", F.lit(-1)).alias("name")))
+    groups = stored(named.groupBy("name").agg(
         F.count(F.lit(1)).alias("group_size"),
-        F.min(F.struct(-F.col("n_chars"), F.col("doc_id"))).alias("first")).select("name", "group_size", "first.doc_id") \
-        .withColumnRenamed("doc_id", "keep_id")
+        F.min(F.struct(-F.col("n_chars"), F.col("doc_id"))).alias("first"))
+        .select("name", "group_size", F.col("first.doc_id").alias("keep_id")))
     return named.join(groups, "name").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
