@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -111,10 +112,10 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = S
     Takes ``vec_id, embedding`` and returns ``vec_id, n_links`` (other vectors
     linked directly), ``component_id`` (smallest ``vec_id`` reachable by links,
     itself included) and ``kept``, one row per input row. Null, empty and zero
-    vectors, those with null or non-finite components, and those of another
-    length than most link with nothing. Equal vectors are compared once.
+    vectors and those with null or non-finite components link with nothing.
+    Vectors link only with others of their length. Equal ones are compared once.
 
-    The index is fitted on ``sample`` vectors, every vector is indexed. Links
+    Each length has an index of its own, fitted on ``sample`` vectors; every vector is indexed. Links
     that are reported are exact. Of the pairs with a cosine of just
     ``similarity`` about a share ``recall`` is found, of closer ones more,
     however many vectors there are.
@@ -123,14 +124,28 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = S
     usable = ids.where(F.size("embedding") > 0).where(
         ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))).where(
         F.exists("embedding", lambda x: x != 0))
-    usual = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
+    distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("weight")))
+    lengths = distinct.groupBy(F.size("embedding").alias("n")).agg(F.sum("weight").alias("vectors")).collect()
+    if not lengths:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                           F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == usual["n"])
-    distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("weight")))
+    links = reduce(DataFrame.union, [_links(distinct.where(F.size("embedding") == row["n"]), row["vectors"], similarity, sample, recall)
+                                     for row in lengths])
+    grouped = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("vertex", "id")
+    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    found = (distinct.join(counts, "id", "left").join(grouped, "id", "left")
+             .select("embedding", F.coalesce("component", "id").alias("component"),
+                     (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links")))
+    return (ids.join(found, "embedding", "left")
+            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
+                    F.coalesce("component", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def _links(distinct: DataFrame, count: int, similarity: float, sample: int, recall: float) -> DataFrame:
+    """Links between different vectors of one length."""
     known = distinct.select("embedding", F.xxhash64("id").alias("chance")).orderBy("chance").limit(sample)
-    index = fitted_index(_unit(known.toPandas()["embedding"]), usual["count"], similarity, recall)
+    index = fitted_index(_unit(known.toPandas()["embedding"]), count, similarity, recall)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
@@ -148,16 +163,7 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.9, sample: int = S
         unit = _unit(frame["embedding"])
         return np.einsum("ij,ij->i", unit[i], unit[j]) >= similarity
 
-    links = stored(linked(candidates(coded.select("id", F.explode("keys").alias("bucket")), coded.drop("keys")), near, alike))
-    grouped = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("vertex", "id")
-    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
-    found = (distinct.join(counts, "id", "left").join(grouped, "id", "left")
-             .select("embedding", F.coalesce("component", "id").alias("component"),
-                     (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links")))
-    return (ids.join(found, "embedding", "left")
-            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+    return stored(linked(candidates(coded.select("id", F.explode("keys").alias("bucket")), coded.drop("keys")), near, alike))
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:

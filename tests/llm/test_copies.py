@@ -188,6 +188,16 @@ def test_similar_vectors_match_brute_force(spark):
     assert [found[k]["component_id"] for k in sorted(found)] == smallest
 
 
+def test_vectors_of_rarer_lengths_are_linked(spark):
+    random_ = np.random.default_rng(6)
+    long, short = random_.normal(size=(200, 64)).tolist(), random_.normal(size=(5, 8))
+    rows = long + short.tolist() + [short[0].tolist(), (short[1] * 1.5 + 0.01).tolist(), [3.0], [2.0], [-1.0]]
+    found = {row["vec_id"]: (row["n_links"], row["component_id"])
+             for row in similar_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    linked = {200: (1, 200), 205: (1, 200), 201: (1, 201), 206: (1, 201), 207: (1, 207), 208: (1, 207)}
+    assert found == {k: linked.get(k, (0, k)) for k in range(len(rows))}
+
+
 def test_pairs_at_the_threshold_are_found_in_large_tables(spark):
     random_ = np.random.default_rng(8)
     unit = random_.normal(size=(70_000, 64))
