@@ -55,6 +55,7 @@ JOBS = {
     "hot-articles": hot_articles.run_hot_articles,
     "profile-audit": profiles.run_profile_audit,
     "release-classifier": models.run_release_classifier,
+    "article-categories": models.run_article_categories,
     "word-clusters": models.run_word_clusters,
     "corpus-lines": _corpus_lines,
     "libsvm": exports.run_supplied_index_libsvm,

@@ -81,7 +81,8 @@ def top_categories(dictionary: DataFrame) -> DataFrame:
             .agg(F.substring_index(F.max("name"), "-", 1).alias("category")))
 
 
-def _text_ids(rows: DataFrame) -> Column:
+def text_tag_ids(rows: DataFrame) -> Column:
+    """Ids of an article's text tags, as the tag dictionary lists them."""
     return F.transform(text_tags(rows), lambda t: F.regexp_replace(t, "^v1\\.1_text_", ""))
 
 
@@ -93,7 +94,7 @@ def with_labels(rows: DataFrame, names: DataFrame, keep: Iterable[str]) -> DataF
     """
     keep = list(keep)
     lookup = literal_map(names, "tag_id", "short_name")
-    resolved = rows.select(*keep, F.transform(_text_ids(rows), lambda i: F.try_element_at(lookup, i)).alias("_names"))
+    resolved = rows.select(*keep, F.transform(text_tag_ids(rows), lambda i: F.try_element_at(lookup, i)).alias("_names"))
     return (resolved.where(F.forall("_names", lambda n: n.isNotNull()))
             .withColumn("labels", F.array_join("_names", "_")).drop("_names"))
 
@@ -170,6 +171,13 @@ def articles_by_category(articles: DataFrame, dictionary: DataFrame,
     return kept.select(category.alias("category"), "title", "content").distinct()
 
 
+def with_top_categories(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``articles`` once for each distinct top ``category`` of their text tags; unknown ids and ``""`` don't count."""
+    lookup = literal_map(top_categories(dictionary), "tag_id", "category")
+    names = F.array_distinct(F.transform(text_tag_ids(articles), lambda tag: F.try_element_at(lookup, tag)))
+    return articles.withColumn("category", F.explode(F.filter(names, non_empty)))
+
+
 def distinct_articles(rows: DataFrame, columns: Iterable[str] = ("title", "content")) -> DataFrame:
     """Exact copies removed on the given columns (null equals null)."""
     return rows.select(*columns).distinct()

@@ -1,4 +1,4 @@
-"""Jobs that train models: the press-release classifier and the word clusters."""
+"""Jobs that train models: the press-release classifier, categories of untagged articles and the word clusters."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import unit_hash
+from ..functions.columns import non_empty, unit_hash
+from ..operators import articles as A
 from ..operators import corpus as C
-from ..operators.classifier import scored, train_classifier
+from ..operators.classifier import categorized, scored, train_categories, train_classifier
 from ..operators.word_vectors import cluster_lines, clustered_words, word_lines
 from ..session import work_folder
 from ..sinks.text import write_text
@@ -47,6 +48,26 @@ def train_release_classifier(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(run_release_classifier(spark, root, work_folder(spark, "classifier"))["scores"])
 
 
+def run_article_categories(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Learn categories from articles with text tags, save the model, and assign one to every article without."""
+    paths = {"model": f"{out}/model", "categories": f"{out}/categories"}
+    articles = table(spark, root, "articles").where(non_empty("content"))
+    tagged = F.size(A.text_tags(articles)) > 0
+    model = train_categories(A.with_top_categories(articles.where(tagged), table(spark, root, "tag_dictionary"))
+                             .select("title", "content", "category"))
+    if model is not None:
+        model.write().save(paths["model"])
+        model = PipelineModel.load(paths["model"])
+    (categorized(articles.where(~tagged).select("item_id", "title", "content"), model).select("item_id", "category")
+     .write.mode("errorifexists").parquet(paths["categories"]))
+    return paths
+
+
+def categorize_untagged_articles(spark: SparkSession, root: str) -> DataFrame:
+    """A top-level category for every article without text tags, learned from those with tags."""
+    return spark.read.parquet(run_article_categories(spark, root, work_folder(spark, "categories"))["categories"])
+
+
 def word_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Words of the segmented documents with their vectors, in 30 clusters."""
     return clustered_words(table(spark, root, "token_docs"))
