@@ -57,6 +57,17 @@ def tfidf(docs: DataFrame) -> DataFrame:
     return weights(doc_terms(docs), document_frequency(docs))
 
 
+def reused_tfidf(docs: DataFrame) -> DataFrame:
+    """The weights of :func:`tfidf` for more than one use: terms are counted and stored once, for documents with unique ids.
+
+    Document frequencies come from the stored counts, so the tokens are read once.
+    """
+    counts = cut_lineage(doc_terms(docs))
+    frequencies = cut_lineage(counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+                              .withColumn("n_docs", F.lit(corpus_size(docs)).cast("long")))
+    return weights(counts, frequencies)
+
+
 def tfidf_heldout(test_docs: DataFrame, n_train: int) -> DataFrame:
     """Held-out weights: the test document frequencies with the training corpus size.
 

@@ -44,7 +44,7 @@ def build_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def vectorize(spark: SparkSession, root: str) -> DataFrame:
     """Sparse TF-IDF vectors over the derived vocabulary, one per document."""
     docs = _docs(spark, root)
-    weighted = FT.tfidf(docs)
+    weighted = FT.reused_tfidf(docs)
     vocab = FT.build_vocabulary(FT.top_terms_per_document(weighted))
     return FT.vectorize(docs, weighted, vocab, within(vocab))
 
@@ -106,7 +106,7 @@ def heldout_vectors(split: DataFrame, train_weights: DataFrame, vocab: DataFrame
 def heldout_tfidf_libsvm(spark: SparkSession, root: str) -> DataFrame:
     """Train vectors over a train-only vocabulary, test vectors with held-out weights."""
     split = SM.train_test_split(SM.labelled_documents(_docs(spark, root)))
-    train_weights = FT.tfidf(split.where(F.col("split") == "train"))
+    train_weights = FT.reused_tfidf(split.where(F.col("split") == "train"))
     vocab = FT.build_vocabulary(FT.top_terms_per_document(train_weights))
     return heldout_vectors(split, train_weights, vocab)
 
@@ -151,7 +151,7 @@ def cluster_top_terms(spark: SparkSession, root: str) -> DataFrame:
 def run_training_files(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Write train and test LIBSVM files and the vocabulary under ``out``."""
     docs = _docs(spark, root)
-    weighted = FT.tfidf(docs)
+    weighted = FT.reused_tfidf(docs)
     vocab = FT.build_vocabulary(FT.top_terms_per_document(weighted))
     paths = {n: f"{out}/{n}" for n in ("vocabulary", "train", "test")}
     vocab.write.mode("errorifexists").parquet(paths["vocabulary"])
