@@ -4,7 +4,8 @@ Equal lines get one integer, so a document is a sequence of integers.
 Prefix doubling names longer and longer stretches: the name of ``2 ** (k + 1)``
 lines comes from sorting the pairs of names of ``2 ** k`` lines. Suffixes with
 equal names share a prefix of that length and lie side by side in the suffix
-array; that interval is a repeated run, and all but its first copy go.
+array: an interval with a common prefix. All but its first copy go. Together
+the intervals cover every maximal repeated run, up to its last line.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ def repeated_line_runs(documents: DataFrame, min_chars: int = 60) -> DataFrame:
 
     A run is one or more neighbouring lines, blank ones left out, with
     ``min_chars`` characters together. It is a later copy if the same lines
-    stand earlier: in a document of smaller ``doc_id``, or further up. Longer
-    repeated runs consist of such runs, so the suffix array is sorted only as
-    deep as ``min_chars`` asks for.
+    stand earlier: in a document of smaller ``doc_id``, or further up.
+
+    Every line of a long repeated run lies in a repeated stretch that would be
+    too short without its first or without its last line. So only these
+    stretches are compared, and the suffix array is sorted no deeper than they are long.
     """
     split = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n", -1)
     filled = F.filter(F.transform(split, lambda line, place: F.struct(
@@ -36,20 +39,24 @@ def repeated_line_runs(documents: DataFrame, min_chars: int = 60) -> DataFrame:
     ordered = Window.partitionBy("doc_id").orderBy("i")
     run = Window.partitionBy("doc_id", "run").orderBy("i")
     enough = Window.partitionBy("doc_id", "run").orderBy("before").rangeBetween(Window.currentRow, min_chars - 1)
+    # The same without the first line: up to so many lines, a stretch needs its first one to be long enough.
+    tight = Window.partitionBy("doc_id", "run").orderBy("after").rangeBetween(Window.currentRow, min_chars - 1)
     level = stored(
         lines.join(names, "digest").dropDuplicates(["doc_id", "i"])
         .withColumn("run", F.col("i") - F.row_number().over(ordered))
-        .withColumn("before", F.sum("chars").over(run) - F.col("chars"))
+        .withColumn("after", F.sum("chars").over(run)).withColumn("before", F.col("after") - F.col("chars"))
         .withColumn("length", F.count(F.lit(1)).over(enough))
         .withColumn("whole", F.sum("chars").over(enough) >= min_chars)
-        .select("doc_id", "run", "i", "place", "name", "length", "whole"))
+        .withColumn("most", F.greatest("length", F.count(F.lit(1)).over(tight)))
+        .select("doc_id", "run", "i", "place", "name", "length", "most", "whole"))
     places = level.select("doc_id", "i", "place")
-    longest = level.where("whole").agg(F.max("length")).first()[0] or 0
+    longest = level.where("whole").agg(F.max("most")).first()[0] or 0
     copies, size = None, 1
     while size <= longest:
         # A stretch of ``length`` lines is named by its first and its last ``size`` lines.
         tail = level.select("doc_id", F.col("i").alias("last"), F.col("name").alias("tail"))
-        stretch = (level.where(f"whole AND length >= {size} AND length < {2 * size}")
+        stretch = (level.where(f"whole AND most >= {size} AND length < {2 * size}")
+                   .withColumn("length", F.explode(F.sequence(F.greatest("length", F.lit(size)), F.least("most", F.lit(2 * size - 1)))))
                    .withColumn("last", F.col("i") + F.col("length") - size).join(tail, ["doc_id", "last"])
                    .select("doc_id", "i", "name", "tail", "length"))
         first = stretch.groupBy("name", "tail", "length").agg(

@@ -165,12 +165,38 @@ def test_later_copies_of_line_runs_go(spark):
              "before\n" + "\n\n".join(f"line {k} of ten" for k in range(10)) + "\nafter", "short one\nshort two", None, "",
              "\n".join(["repeated within one text"] * 5)]
     found = {row["doc_id"]: row for row in without_repeated_lines(frame(spark, texts)).collect()}
-    expected = [texts[0], "own\nshort one", texts[2], "before\n" + "\n" * 8 + "\nafter", texts[4], None, "",
+    expected = [texts[0], "own", texts[2], "before\n" + "\n" * 8 + "\nafter", texts[4], None, "",
                 "repeated within one text"]
     assert [found[k]["text"] for k in range(len(texts))] == expected
     assert found[0].asDict().keys() == {"doc_id", "text", "bucket", "id", "n", "removed_lines"}
 
 
+def test_repeated_line_runs_match_brute_force(spark):
+    """Made-up documents of few different lines, short and long ones, so that runs overlap, nest and repeat."""
+    pick = random.Random(9)
+    kinds = ["a", "b c", "", "  ", "ten letters", "a line of thirty characters ..", "x" * 59, "y" * 60, "z" * 75]
+    shared = [[pick.choice(kinds) for _ in range(pick.randint(2, 12))] for _ in range(12)]
+    texts = []
+    for k in range(120):
+        lines = [f"own line {k}", *pick.choice(shared), *pick.choice(shared)[1:], *([f"own end {k}"] * (k % 2)), *pick.choice(shared)[:-1]]
+        texts.append("\n".join(lines))
+    seen, expected = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        filled = [place for place, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for start in range(len(filled)):
+            for end in range(start + 1, len(filled) + 1):
+                stretch = tuple(lines[place] for place in filled[start:end])
+                if sum(map(len, stretch)) >= 60:
+                    gone |= set(filled[start:end]) if stretch in seen else set()
+                    seen.add(stretch)
+        expected.append("\n".join(line for place, line in enumerate(lines) if place not in gone))
+    found = {row["doc_id"]: row["text"] for row in without_repeated_lines(frame(spark, texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == expected
+    assert sum(text != left for text, left in zip(texts, expected)) > 90
+
+
 def test_similar_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(5)
     centres = random_.normal(size=(30, 64))
