@@ -99,6 +99,31 @@ def test_recommendations_go_on_behind_full_blocks(spark):
     assert {tuple(row) for row in found.collect()} == wanted and found.count() == len(wanted)
 
 
+def test_users_served_at_once_are_left_out_of_further_blocks(spark):
+    """One of 50 users has seen everything: all others' rows are read for the first block and to find that user's, not for every step."""
+    frame, items = spark.createDataFrame, [f"n{k:03}" for k in range(300)]
+    read = {name: spark.sparkContext.accumulator(0) for name in ("seen", "unwanted")}
+
+    def counted(rows, name):
+        total = read[name]
+
+        def count(batches):
+            for batch in batches:
+                total.add(len(batch))
+                yield batch
+
+        return rows.mapInPandas(count, rows.schema)
+
+    seen = [("u00", item) for item in items] + [(f"u{k:02}", items[k]) for k in range(1, 50)]
+    unwanted = [(f"u{k:02}", tag) for k in range(50) for tag in "ab"]
+    found = recommended(
+        frame([(f"u{k:02}",) for k in range(50)], "user_id string"), counted(frame(seen, "user_id string, item_id string"), "seen"),
+        counted(frame(unwanted, "user_id string, tag string"), "unwanted"), frame([(item, 1) for item in items], "item_id string, clicks long"),
+        frame([(item, "abcdefgh"[k % 8]) for k, item in enumerate(items)], "item_id string, tag string"), top=2, block=8)
+    assert {row["user_id"] for row in found.collect()} == {f"u{k:02}" for k in range(1, 50)} and found.count() == 98
+    assert read["seen"].value <= 2 * len(seen) and read["unwanted"].value <= 2 * len(unwanted)
+
+
 def test_recommendations_need_no_cross_join(spark, sf0001):
     plan = profiles.recommend_unseen_articles(spark, sf0001)._jdf.queryExecution().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
