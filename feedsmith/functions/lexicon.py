@@ -7,6 +7,7 @@ segmentation, which is sequential per text and has no built-in equivalent.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 from .columns import ColumnOrName, col
 
 HAN_RANGE = "一-龥"
+# Segmented texts leave a task in runs of about this many characters, so that it never holds the tokens of a whole batch.
+RUN_CHARACTERS = 200_000
 
 # Python tasks receive these helpers by value, so executors need no copy of
 # this package on their path.
@@ -63,6 +66,24 @@ def _segment_text(text: str, lexicon: frozenset, max_len: int) -> list[str]:
     return out
 
 
+def _segment_runs(texts: Iterable[str | None], lexicon: frozenset, max_len: int, known: dict[str, str],
+                  characters: int = RUN_CHARACTERS) -> Iterator[list[list[str]]]:
+    """The tokens of each text, in lists of texts that reach ``characters`` together.
+
+    ``known`` keeps one object for equal tokens: it grows no larger than the
+    lexicon and the single characters.
+    """
+    run, size = [], 0
+    for text in texts:
+        run.append([known.setdefault(token, token) for token in _segment_text(text or "", lexicon, max_len)])
+        size += len(text or "")
+        if size >= characters:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def segmenter(terms: list[str]):
     """Build a ``Column -> Column`` segmenter over a lexicon.
 
@@ -79,9 +100,12 @@ def segmenter(terms: list[str]):
     shared = spark.sparkContext.broadcast((lexicon, max_len))
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
-    def segment(texts: pd.Series) -> pd.Series:
+    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lex, longest = shared.value
-        return pd.Series([_segment_text(t or "", lex, longest) for t in texts])
+        known = {}
+        for texts in batches:
+            for run in _segment_runs(texts, lex, longest, known):
+                yield pd.Series(run)
 
     def apply(c: ColumnOrName) -> Column:
         return segment(han_only(c))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 from conftest import assert_same_rows, duck_rows, normalise
 
+from feedsmith.functions import lexicon as L
 from feedsmith.operators import traffic as TR
 from feedsmith.operators.lexicon_terms import missing_terms
 from feedsmith.plans import lexicon, models, traffic
@@ -89,3 +91,21 @@ def test_rare_characters_of_large_categories_are_recognised(spark):
     guessed = models.categorized(spark.createDataFrame(fresh, "title string, content string, truth string"), model)
     assert guessed.where("category = truth").count() == len(fresh)
     assert models.categorized(guessed.select("title", "content"), None).where("category IS NULL").count() == len(fresh)
+
+
+def test_segmenting_never_holds_the_tokens_of_a_whole_batch(spark):
+    """Made-up texts of a million characters in one batch: tokens leave in runs, in order, and equal ones take memory once."""
+    pick = random.Random(3)
+    letters = [chr(0x4e00 + k) for k in range(500)]
+    texts = ["".join(pick.choices(letters, k=250)) for _ in range(4000)]
+    terms = sorted({"".join(pick.choices(letters, k=2)) for _ in range(5000)})
+    tracemalloc.start()
+    try:
+        sizes = [sum(map(len, run)) for run in L._segment_runs(texts, frozenset(terms), 2, {})]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == 5 and peak < 10e6
+    rows = spark.createDataFrame(list(enumerate([*texts, None, ""])), "id int, text string").coalesce(1)
+    found = rows.select("id", "text", L.segmenter(terms)("text").alias("tokens")).collect()
+    assert len(found) == 4002 and all("".join(row["tokens"]) == (row["text"] or "") for row in found)
