category_traffic_report: count readers by sorting, not in large hash tables

Symptom: Tasks held a hash table of nearly every reader, day and category, which spills to disk once memory is short.
Evidence: On 0.05 GB the table took up to 210 MB in a task, though grouping before the shuffle merged hardly any rows: 1.8 million rows came in and 6.2 million left; 265 MB were shuffled in all.
Fix: Each reader's rows of a day are brought together with their lists of categories, taken apart only there and sorted, so that the first row of a category counts the reader.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 648 -> 466 s, shuffle 2.56 -> 1.71 GB, spill 1.17 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 840 -> 772 MB; at 6 GB of input CPU 3106 -> 1562 s, shuffle 15.97 -> 10.28 GB, spill 8.49 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 79 -> 21 s, peak JVM execution memory of a task 1779 -> 839 MB; with hot keys, at 1 GB of input CPU 557 -> 421 s, shuffle 2.34 -> 1.55 GB, spill 0.61 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 806 -> 638 MB.

@@ -76,8 +76,10 @@ def category_traffic(imps: DataFrame, articles: DataFrame, dictionary: DataFrame
     tag's name before its first ``-``), level 2 whole names. An impression
     counts once in each category of its article.
 
-    Impressions are first reduced to one row per reader and article, then per
-    reader and category, so that readers are counted exactly without sets.
+    Impressions are first reduced to one row per reader and article. A reader's
+    rows of a day then meet, each with the list of its places, and are sorted by
+    place: the first row of a place counts the reader. The lists are taken apart
+    only there, and no task keeps a table of readers and categories.
     """
     lookup = literal_map(tag_names(dictionary), "tag_id", "short_name")
     names = F.array_distinct(F.filter(F.transform(text_tag_ids(articles), lambda tag: F.try_element_at(lookup, tag)),
@@ -85,18 +87,21 @@ def category_traffic(imps: DataFrame, articles: DataFrame, dictionary: DataFrame
     tops = F.array_distinct(F.transform("names", lambda name: F.substring_index(name, "-", 1)))
 
     def at(level: int, categories):
-        return F.transform(categories, lambda name: F.struct(F.lit(level).alias("level"), name.alias("category")))
+        # One text, the level and then the category, is moved and compared faster than two columns.
+        return F.transform(categories, lambda name: F.concat(F.lit(str(level)), name))
 
-    places = (articles.select("item_id", names.alias("names")).where(F.size("names") > 0)
-              .select("item_id", F.concat(at(1, tops), at(2, F.col("names"))).alias("places")))
     everywhere = at(0, F.array(F.lit("")))
-    totals = [F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions")]
+    places = (articles.select("item_id", names.alias("names")).where(F.size("names") > 0)
+              .select("item_id", F.concat(everywhere, at(1, tops), at(2, F.col("names"))).alias("places")))
     by_item = imps.groupBy("day", "user_id", "item_id").agg(
         F.sum("clicked").alias("clicks"), F.count(F.lit(1)).alias("impressions"))
-    by_reader = (by_item.join(places, "item_id", "left")
-                 .select("day", "user_id", "clicks", "impressions",
-                         F.explode(F.when(F.col("places").isNull(), everywhere).otherwise(F.concat(everywhere, "places"))).alias("place"))
-                 .groupBy("day", "place.level", "place.category", "user_id").agg(*totals))
-    return (by_reader.groupBy("day", "level", "category").agg(*totals, F.count(F.lit(1)).alias("users"))
-            .select("day", "level", "category", "impressions", "clicks", "users",
-                    (F.col("clicks") / F.col("impressions")).alias("ctr")))
+    by_place = (by_item.join(places, "item_id", "left")
+                .select("user_id", "day", "clicks", "impressions", F.coalesce("places", everywhere).alias("places"))
+                .repartition("user_id", "day")
+                .select("user_id", "day", "clicks", "impressions", F.explode("places").alias("place")))
+    reader = Window.partitionBy("user_id", "day", "place").orderBy("place")
+    return (by_place.withColumn("first", F.row_number().over(reader) == 1)
+            .groupBy("day", "place").agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"),
+                                         F.count_if("first").alias("users"))
+            .select("day", F.left("place", F.lit(1)).cast("int").alias("level"), F.expr("substring(place, 2)").alias("category"),
+                    "impressions", "clicks", "users", (F.col("clicks") / F.col("impressions")).alias("ctr")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import tracemalloc
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from conftest import assert_same_rows, duck_rows, normalise
@@ -40,6 +41,28 @@ def test_readers_of_many_articles_are_split(spark):
     assert normalise(whole) == normalise(split) and len(whole) == 5 * articles.count()
 
 
+def test_readers_are_counted_without_a_table_of_readers_and_categories(spark):
+    """Made-up impressions, some without a day, of articles with several, unknown or no tags."""
+    pick = random.Random(5)
+    names = {"t1": "a-x", "t2": "a-y", "t3": "b", "t4": "", "t5": "a-x"}
+    tags = {"i1": ["t1", "t2"], "i2": ["t3", "t9", None], "i3": [], "i4": ["t4", "t5", "t1"], "i5": None}
+    rows = [(pick.choice([None, 1, 2]), f"u{pick.randint(0, 9)}", f"i{pick.randint(0, 5)}", pick.randint(0, 1)) for _ in range(400)]
+    articles = spark.createDataFrame(
+        [(item, None if own is None else {"v1.1_text": [(f"v1.1_text_{tag}" if tag else None, 1.0) for tag in own]}) for item, own in tags.items()],
+        "item_id string, label_map map<string,array<struct<tag:string,score:double>>>")
+    report = TR.category_traffic(spark.createDataFrame(rows, "day int, user_id string, item_id string, clicked int"), articles,
+                                 spark.createDataFrame(list(names.items()), "tag_id string, name string"))
+    seen = defaultdict(list)
+    for day, user, item, clicked in rows:
+        own = {names[tag] for tag in tags.get(item) or [] if tag in names}
+        for place in {(0, ""), *((1, name.split("-")[0]) for name in own), *((2, name) for name in own)}:
+            seen[day, *place].append((user, clicked))
+    expected = [(*place, len(of), sum(c for _, c in of), len({u for u, _ in of}), sum(c for _, c in of) / len(of)) for place, of in seen.items()]
+    assert normalise(report.collect()) == normalise(expected)
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", report._jdf.queryExecution().executedPlan().toString())
+    assert keys and all("item_id" in key for key in keys if "user_id" in key)
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_lexicon_coverage_matches_brute_force(spark, request, tables):
     root = request.getfixturevalue(tables)
