discover_lexicon_terms: shuffle rare strings once, not four times

Symptom: Looking for missing terms shuffled about fifty times what it read, nearly all of it strings that occur once or twice.
Evidence: On 12,000 texts, 204 MB were written to shuffles and 255 MB read. Only 63 MB of that counted the strings; the rest moved all of them again to find the parts and the neighbours of a few thousand terms.
Fix: Strings rarer than the least count are no longer looked up as parts, as a part is at least as frequent as its term. Neighbours are grouped only for strings that share a hash bucket with a cohesive term; the list of buckets has a fixed greatest length.
Effect: at 1 GB of input CPU 506 -> 480 s, shuffle 1.54 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1988 -> 1734 s, shuffle 5.70 -> 3.37 GB, spill 0.52 -> 0.52 GB, read 0.25 -> 0.25 GB, longest task 101 -> 93 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 549 -> 496 s, shuffle 1.54 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -33,6 +33,23 @@ def string_counts(texts: DataFrame, longest: int) -> DataFrame:
             .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
 
 
+def neighbours(strings: DataFrame, terms: DataFrame, buckets: int = 1 << 20) -> DataFrame:
+    """``term, left_neighbours, right_neighbours``: how many ``strings`` (``term``) are a term with one more character before or after it.
+
+    Only strings whose term shares a hash bucket with one of ``terms`` are
+    grouped, so a few other terms come along. However many terms there are,
+    the list of their buckets has ``buckets`` rows at most.
+    """
+    def bucket(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(buckets)))
+
+    inner = F.array(F.struct(F.expr("substring(term, 2)").alias("term"), F.lit(True).alias("left")),
+                    F.struct(F.expr("left(term, char_length(term) - 1)").alias("term"), F.lit(False).alias("left")))
+    wanted = F.broadcast(bucket(terms).select("bucket").distinct())
+    return (bucket(strings.select(F.inline(inner))).join(wanted, "bucket", "left_semi")
+            .groupBy("term").agg(F.count_if("left").alias("left_neighbours"), F.count_if(~F.col("left")).alias("right_neighbours")))
+
+
 def missing_terms(texts: DataFrame, lexicon: DataFrame, longest: int = 4, min_count: int = 5, min_cohesion: int = 20,
                   min_neighbours: int = 3) -> DataFrame:
     """``term, n, cohesion, left_neighbours, right_neighbours``: likely words that ``lexicon`` (``term``) lacks.
@@ -43,27 +60,28 @@ def missing_terms(texts: DataFrame, lexicon: DataFrame, longest: int = 4, min_co
 
     Every string is counted once, one character longer than terms may be: the
     neighbours of a term are the longer strings that start or end with it.
+    Nearly all strings are rare. A part of a term is as frequent as the term, so
+    rare strings are never looked up as parts, and of the longer strings only
+    those around cohesive terms are grouped.
     """
     counts = cut_lineage(string_counts(texts, longest + 1))
     size = F.char_length("term")
     total = counts.where(size == 1).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = (counts.where((F.col("n") >= min_count) & size.between(2, longest))
+    parts = counts.where(F.col("n") >= min_count)
+    frequent = (parts.where(size.between(2, longest))
                 .join(lexicon.select("term").distinct(), "term", "left_anti"))
     cuts = frequent.withColumn("cut", F.explode(F.sequence(F.lit(1), size - 1))).select(
         "term", "n", F.expr("left(term, cut)").alias("head"), F.expr("substring(term, cut + 1)").alias("tail"))
     # Products of counts outgrow 64 bits in a large corpus.
     wide = "decimal(19,0)"
     together, apart = F.col("n").cast(wide) * F.lit(total).cast(wide), F.col("heads").cast(wide) * F.col("tails").cast(wide)
-    cohesive = (cuts.join(counts.select(F.col("term").alias("head"), F.col("n").alias("heads")), "head")
-                .join(counts.select(F.col("term").alias("tail"), F.col("n").alias("tails")), "tail")
+    cohesive = (cuts.join(parts.select(F.col("term").alias("head"), F.col("n").alias("heads")), "head")
+                .join(parts.select(F.col("term").alias("tail"), F.col("n").alias("tails")), "tail")
                 .groupBy("term", "n").agg(
                     F.min(together.cast("double") / apart.cast("double")).alias("cohesion"),
                     F.bool_and(apart * F.lit(min_cohesion) <= together).alias("enough"))
                 .where("enough").drop("enough"))
-    longer = counts.where(size > 2)
-    left = longer.select(F.expr("substring(term, 2)").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("left_neighbours"))
-    right = (longer.select(F.expr("left(term, char_length(term) - 1)").alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("right_neighbours")))
-    return (cohesive.join(left, "term").join(right, "term")
+    cohesive = cut_lineage(cohesive)
+    return (cohesive.join(neighbours(counts.where(size > 2), cohesive), "term")
             .where((F.col("left_neighbours") >= min_neighbours) & (F.col("right_neighbours") >= min_neighbours))
             .select("term", "n", "cohesion", "left_neighbours", "right_neighbours"))

@@ -12,7 +12,7 @@ from conftest import assert_same_rows, duck_rows, normalise
 
 from feedsmith.functions import lexicon as L
 from feedsmith.operators import traffic as TR
-from feedsmith.operators.lexicon_terms import missing_terms
+from feedsmith.operators.lexicon_terms import missing_terms, neighbours
 from feedsmith.plans import lexicon, models, traffic
 from feedsmith.plans import traffic_sql as SQL
 
@@ -86,6 +86,19 @@ def test_no_texts_lack_no_terms(spark):
     assert missing_terms(texts, spark.createDataFrame([], "term string")).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [1, 1 << 20])
+def test_neighbours_are_counted_for_the_wanted_terms_only(spark, buckets):
+    """Made-up strings: their other terms are left out before grouping, unless they share a bucket."""
+    pick = random.Random(6)
+    strings = sorted({"".join(pick.choices("abcdefghijkl", k=pick.randint(3, 4))) for _ in range(3000)})
+    terms = ["abc", "ab", "ba", "zz"]
+    found = neighbours(spark.createDataFrame([(s,) for s in strings], "term string"),
+                       spark.createDataFrame([(t,) for t in terms], "term string"), buckets).collect()
+    expected = [(t, sum(s[1:] == t for s in strings), sum(s[:-1] == t for s in strings)) for t in terms]
+    assert normalise(row for row in found if row["term"] in terms) == normalise(row for row in expected if any(row[1:]))
+    assert len(found) > 1000 if buckets == 1 else len(found) < 10
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_untagged_articles_get_the_category_of_their_characters(spark, request, tables):
     root = request.getfixturevalue(tables)
