@@ -17,15 +17,16 @@ from ..functions.sizing import broadcast_if
 
 
 def tag_priors(means: DataFrame, min_mean_pv: float = 1, min_pv: float = 10,
-               divisor: float = 30.0) -> DataFrame:
-    """``tag, alpha, beta`` for tags with ``mean_pv > min_mean_pv`` and ``pv > min_pv`` (strict)."""
+               divisor: float = 30.0, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``tag, alpha, beta`` and ``keep`` for tags with ``mean_pv > min_mean_pv`` and ``pv > min_pv`` (strict)."""
     kept = means.where((F.col("mean_pv") > min_mean_pv) & (F.col("pv") > min_pv))
     return kept.select("tag", (F.col("mean_clicks") / F.lit(divisor)).alias("alpha"),
-                       (F.col("mean_pv") / F.lit(divisor)).alias("beta"))
+                       (F.col("mean_pv") / F.lit(divisor)).alias("beta"), *keep)
 
 
-def smooth_ctr(user_tags: DataFrame, priors: DataFrame, broadcast: bool = False) -> DataFrame:
-    """``user_id, tag, clicks, pv, s_clicks, s_pv, smooth_ctr``; tags without a prior drop out.
+def smooth_ctr(user_tags: DataFrame, priors: DataFrame, broadcast: bool = False,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """``user_id, tag, clicks, pv, s_clicks, s_pv, smooth_ctr`` and ``keep`` of the priors; tags without a prior drop out.
 
     The priors table has one row per tag. With ``broadcast`` (the caller has
     checked the tag vocabulary's size) it is broadcast, so the large user-tag
@@ -36,18 +37,20 @@ def smooth_ctr(user_tags: DataFrame, priors: DataFrame, broadcast: bool = False)
     s_pv = F.col("beta") + F.col("pv")
     return joined.select("user_id", "tag", "clicks", "pv",
                          s_clicks.alias("s_clicks"), s_pv.alias("s_pv"),
-                         (s_clicks / s_pv).alias("smooth_ctr"))
+                         (s_clicks / s_pv).alias("smooth_ctr"), *keep)
 
 
-def negative_feedback(smoothed: DataFrame, tags: DataFrame, below: float = 1.0,
+def negative_feedback(smoothed: DataFrame, tags: DataFrame | None = None, below: float = 1.0,
                       broadcast: bool = False) -> DataFrame:
     """``user_id, tag, clicks, pv, score`` with ``score = smooth_ctr / tag_ctr < below``.
 
-    Tags with a zero CTR give no score and drop out. ``broadcast`` as in
-    ``smooth_ctr``.
+    Tags with a zero CTR give no score and drop out. Without ``tags``,
+    ``smoothed`` holds ``tag_ctr`` already. ``broadcast`` as in ``smooth_ctr``.
     """
-    tag_ctr = tags.select("tag", (F.col("clicks") / F.col("pv")).alias("tag_ctr"))
-    scored = smoothed.join(broadcast_if(tag_ctr, broadcast), "tag", "inner").select(
+    if tags is not None:
+        tag_ctr = tags.select("tag", (F.col("clicks") / F.col("pv")).alias("tag_ctr"))
+        smoothed = smoothed.join(broadcast_if(tag_ctr, broadcast), "tag", "inner")
+    scored = smoothed.select(
         "user_id", "tag", "clicks", "pv",
         F.try_divide(F.col("smooth_ctr"), F.col("tag_ctr")).alias("score"))
     return scored.where(F.col("score") < below)

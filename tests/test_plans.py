@@ -62,3 +62,8 @@ def test_event_filters_reach_the_scan(spark, sf0001):
     plan = _plan(feedback.publish_graylist(spark, sf0001))
     assert "PushedFilters: [IsNotNull(os), In(event_code, [3,4]), EqualTo(os,1)" in plan
     assert "ReadSchema: struct<user_id:string,event_code:int,item_ids:array<string>,os:int>" in plan
+
+
+def test_gray_lists_total_each_tag_once(spark, sf0001):
+    plan = _plan(feedback.publish_graylist(spark, sf0001))
+    assert plan.count("Keys [1]: [tag#") == 2  # within tasks, then over all
